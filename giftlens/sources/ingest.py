@@ -64,9 +64,15 @@ def read_clean_events(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_by_day(df: DataFrame, path: str, day_col: str) -> None:
-    """Replace the ``day_col`` partitions present in ``df`` under ``path``."""
+    """Replace the ``day_col`` partitions present in ``df`` under ``path``.
+
+    The rebalance hint groups rows by day before writing, so a day gets few
+    files; adaptive execution merges small days into one task and splits a
+    day holding a large share of rows across several tasks.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", day_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col)
         .parquet(path)
