@@ -151,16 +151,32 @@ def collection_daily_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lower_median(values: DataFrame, by: list[str], value: str) -> DataFrame:
-    """(*by, median): value at position ceil(n/2) in ascending order, exactly.
+    """(*by, median): the value at position ceil(n/2) in ascending order, exactly.
 
-    Values are first counted per distinct value, so the ordered window runs
-    over distinct prices of a group, not over all its rows.
+    No task sees a whole group: values are first counted per distinct value,
+    then range-partitioned on (group, value), so a hot group spans many
+    partitions. Each partition ranks its own block of a group, the block sizes
+    (one row per partition and group) give each block's offset, and the
+    global rank is the block rank plus the offset.
     """
     hist = values.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
-    spec = Window.partitionBy(*by)
-    cum = F.sum("_c").over(spec.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = hist.withColumn("_cum", cum).withColumn("_n", F.sum("_c").over(spec))
-    return ranked.where(F.col("_cum") >= F.ceil(F.col("_n") / 2)).groupBy(*by).agg(F.min(value).alias("median"))
+    ranged = hist.repartitionByRange(*by, value).withColumn("_pid", F.spark_partition_id())
+    block = Window.partitionBy("_pid", *by)
+    local = ranged.withColumn(
+        "_local", F.sum("_c").over(block.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    sizes = ranged.groupBy("_pid", *by).agg(F.sum("_c").alias("_size"))
+    offsets = sizes.select(
+        "_pid",
+        *by,
+        F.coalesce(
+            F.sum("_size").over(Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_offset"),
+        F.sum("_size").over(Window.partitionBy(*by)).alias("_n"),
+    )
+    ranked = local.join(offsets, ["_pid", *by]).withColumn("_rank", F.col("_local") + F.col("_offset"))
+    return ranked.where(F.col("_rank") >= F.ceil(F.col("_n") / 2)).groupBy(*by).agg(F.min(value).alias("median"))
 
 
 def floor_price_mart(events, collections, as_of=C.DEFAULT_AS_OF, window_days: int = 7, clean=False) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftlens import config as C
@@ -75,12 +75,16 @@ def funnel_plain(spark: SparkSession, root: str, start_date: dt.datetime = C.DEF
 
 def funnel_by_token_mart(events, collections, start=C.DEFAULT_START, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     rows = scoped_kinds(events, collections, ("mint", "sale"), None, clean=True)
-    # Mint time per token beside each of its events: a window keyed by token,
-    # whose shuffle the following per-token aggregation reuses.
-    mint_time = F.min(F.when(F.col("type") == "mint", F.col("block_time"))).over(Window.partitionBy(*TOKEN))
-    with_mint = rows.withColumn("mint_time", mint_time).where(F.col("mint_time").isNotNull())
-    after = (F.col("type") == "sale") & (F.col("block_time") >= F.col("mint_time"))
-    tokens = with_mint.groupBy(*TOKEN, "mint_time").agg(F.min(F.when(after, F.col("block_time"))).alias("first_sale"))
+    mints = (
+        rows.where(F.col("type") == "mint").groupBy(*TOKEN).agg(F.min("block_time").alias("mint_time"))
+    )
+    # Sales meet their token's mint time through a join on the token, which
+    # adaptive execution splits when one token carries a large share of sales;
+    # the sales are first reduced to distinct (token, time) pairs.
+    sales = rows.where(F.col("type") == "sale").select(*TOKEN, F.col("block_time").alias("sale_time")).distinct()
+    after = sales.join(mints, TOKEN).where(F.col("sale_time") >= F.col("mint_time"))
+    first = after.groupBy(*TOKEN).agg(F.min("sale_time").alias("first_sale"))
+    tokens = mints.join(first, TOKEN, "left")
     cohorts = tokens.withColumn("week", week_start("mint_time")).where(F.col("week") >= date_lit(start))
     counts = cohorts.groupBy("week").agg(
         F.count(F.lit(1)).alias("total_minted"),

@@ -138,7 +138,7 @@ def refresh_daily_volume(spark, state: str, collections: DataFrame, days: list,
     if not touched:
         return
     counts_path = f"{state}/daily_counts"
-    ingest.write_by_day(counts.checkpoint(eager=True), counts_path, "trade_date")
+    ingest.write_by_day(counts, counts_path, "trade_date")
     daily = spark.read.schema(
         "trade_count bigint, active_collections bigint, unique_buyers bigint, unique_sellers bigint, "
         "mint_count bigint, minting_collections bigint, trade_date date"
@@ -152,7 +152,7 @@ def refresh_daily_volume(spark, state: str, collections: DataFrame, days: list,
     changed = ranked.crossJoin(reach).where(
         (F.col("trade_date") >= date_lit(first)) & (F.col("_pos") <= F.col("_last") + 29)
     ).drop("_pos", "_last")
-    ingest.write_by_day(changed.checkpoint(eager=True), f"{state}/daily_volume", "trade_date")
+    ingest.write_by_day(changed, f"{state}/daily_volume", "trade_date")
 
 
 DAILY_COLUMNS = [
@@ -192,7 +192,7 @@ def refresh_wallet_partials(spark, state: str, collections: DataFrame, days: lis
         return
     events = clean_table(spark, state).where(F.col("block_day").isin(days))
     ingest.write_by_day(
-        wallet_daily_activity_frame(events, collections, clean=True).checkpoint(eager=True),
+        wallet_daily_activity_frame(events, collections, clean=True),
         f"{state}/wallet_days",
         "day",
     )
@@ -200,7 +200,7 @@ def refresh_wallet_partials(spark, state: str, collections: DataFrame, days: lis
     pairs = sales.select(
         F.col("owner_address").alias("wallet"), F.to_date("block_time").alias("day"), "collection_address"
     ).distinct()
-    ingest.write_by_day(pairs.checkpoint(eager=True), f"{state}/wallet_collections", "day")
+    ingest.write_by_day(pairs, f"{state}/wallet_collections", "day")
 
 
 def leaderboard_from_partials(spark, state: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
