@@ -36,6 +36,7 @@ from giftlens.plans.wallets import leaderboard_from_totals, wallet_daily_activit
 from giftlens.session import new_run_dir
 from giftlens.sources import ingest
 from giftlens.sources.tables import Sources
+from giftlens.sources.upsert import read_upserted, upsert
 
 
 def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -261,3 +262,64 @@ def wallet_totals_incremental(
     boards = spark.read.parquet(f"{state}/leaderboard")
     latest = boards.agg(F.max("cutoff")).first()[0]
     return boards.where(F.col("cutoff") == latest).select(*LEADERBOARD_COLUMNS)
+
+
+# --- current token owners ----------------------------------------------------------
+
+TOKEN = ["collection_address", "nft_id"]
+
+
+def refresh_token_days(spark, state: str, collections: DataFrame, days: list) -> None:
+    """Per (token, day) partial: latest (time, owner) of the day and the day's events."""
+    if not days:
+        return
+    events = in_scope(clean_table(spark, state).where(F.col("block_day").isin(days)), collections)
+    partial = events.groupBy(*TOKEN, F.col("block_day").alias("day")).agg(
+        F.max(F.struct("block_time", "owner_address")).alias("last"), F.count(F.lit(1)).alias("events")
+    )
+    ingest.write_by_day(partial, f"{state}/token_days", "day")
+
+
+def replace_by_key(keys: list[str]):
+    """Upsert reduction where new rows replace stored rows of the same key."""
+
+    def reduce(updates: DataFrame, stored: DataFrame | None) -> DataFrame:
+        if stored is None:
+            return updates
+        return updates.unionByName(stored.join(updates.select(*keys), keys, "left_anti"))
+
+    return reduce
+
+
+def upsert_owners(spark, state: str, days: list) -> None:
+    if not days:
+        return
+    token_days = spark.read.parquet(f"{state}/token_days")
+    affected = token_days.where(F.col("day").isin(days)).select(*TOKEN).distinct()
+    per_token = (
+        token_days.join(affected, TOKEN, "left_semi")
+        .groupBy(*TOKEN)
+        .agg(F.max("last").alias("last"), F.sum("events").cast("bigint").alias("events"))
+        .select(
+            *TOKEN,
+            F.col("last.owner_address").alias("owner_address"),
+            F.col("last.block_time").alias("last_event_time"),
+            "events",
+        )
+    )
+    upsert(spark, f"{state}/owners", per_token, TOKEN, replace_by_key(TOKEN))
+
+
+def token_current_owner(spark: SparkSession, root: str, batches: int = 3) -> DataFrame:
+    """Current owner of every in-scope token, upserted by token as event batches arrive."""
+    state = new_run_dir(spark, "token_current_owner")
+    collections = Sources(spark, root).gift_collections
+
+    def refresh(days, cutoff):
+        refresh_token_days(spark, state, collections, days)
+        upsert_owners(spark, state, days)
+
+    run_batches(spark, root, state, batches, refresh)
+    return read_upserted(spark, f"{state}/owners").select(
+        "collection_address", "nft_id", "owner_address", "last_event_time", "events"
+    )

@@ -11,6 +11,7 @@ from giftlens import config as C
 from giftlens.functions.columns import coin, days_before
 from giftlens.operators.scope import scoped_sales
 from giftlens.session import new_run_dir
+from giftlens.sources.upsert import read_upserted, upsert
 from giftlens.sources.tables import Sources
 
 ATTRIBUTES_SCHEMA = "struct<attributes: array<struct<trait_type: string, value: string, rarity_per_mille: bigint>>>"
@@ -27,23 +28,53 @@ def latest_metadata(snapshots: DataFrame) -> DataFrame:
 
 
 def nft_latest_metadata(spark: SparkSession, root: str) -> DataFrame:
-    """Current metadata row per token, newest snapshot winning."""
-    return latest_metadata(Sources(spark, root).nft_metadata)
+    """Current metadata row per token, upserted batch by batch, newest snapshot winning."""
+    path = f"{new_run_dir(spark, 'nft_latest_metadata')}/current"
+    return maintain_latest(spark, Sources(spark, root).nft_metadata, path)
 
 
-def upsert_latest(current: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Merge new snapshots into a current-metadata table (newest ``updated_at`` wins).
+def merge_snapshots(snapshots: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """New current rows from stored current rows and a batch of snapshots.
 
-    ``versions`` adds the new distinct snapshot times of a token; snapshots
-    already reflected in ``current`` must not be passed again.
+    Only snapshots newer than a token's stored one count, so applying the same
+    batch twice changes nothing; ``versions`` grows by the new distinct times.
     """
-    fresh = latest_metadata(snapshots)
-    both = current.select(*SNAPSHOT_COLUMNS, "versions").unionByName(fresh.select(*SNAPSHOT_COLUMNS, "versions"))
+    fresh = snapshots.select(*SNAPSHOT_COLUMNS)
+    if stored is not None:
+        known = stored.select("nft_id", F.col("updated_at").alias("_known"))
+        fresh = fresh.join(known, "nft_id", "left").where(
+            F.col("_known").isNull() | (F.col("updated_at") > F.col("_known"))
+        ).drop("_known")
+    batch = latest_metadata(fresh)
+    if stored is None:
+        return batch
+    both = stored.select(*SNAPSHOT_COLUMNS, "versions").unionByName(batch)
     newest = F.max(F.struct("updated_at", *[c for c in SNAPSHOT_COLUMNS if c not in ("nft_id", "updated_at")]))
     per = both.groupBy("nft_id").agg(newest.alias("_s"), F.sum("versions").cast("bigint").alias("versions"))
     return per.select("nft_id", *[F.col(f"_s.{c}").alias(c) for c in SNAPSHOT_COLUMNS[1:]], "versions")
 
 
+def upsert_latest(spark: SparkSession, path: str, snapshots: DataFrame, buckets: int = 64) -> None:
+    """Upsert a batch of snapshots into the current-metadata table at ``path``."""
+    upsert(spark, path, snapshots, ["nft_id"], merge_snapshots, buckets)
+
+
+def maintain_latest(spark: SparkSession, snapshots: DataFrame, path: str, batches: int = 3) -> DataFrame:
+    """Feed ``snapshots`` in ``batches`` runs ordered by ``updated_at`` into the table at ``path``."""
+    lo, hi = snapshots.agg(F.min("updated_at"), F.max("updated_at")).first()
+    if lo is not None:
+        step = (hi - lo) / batches
+        cuts = [lo + step * (i + 1) for i in range(batches - 1)] + [hi]
+        previous = None
+        for cut in cuts:
+            part = snapshots.where(F.col("updated_at") <= F.lit(cut).cast("timestamp_ntz"))
+            if previous is not None:
+                part = part.where(F.col("updated_at") > F.lit(previous).cast("timestamp_ntz"))
+            upsert_latest(spark, path, part)
+            previous = cut
+    return read_upserted(spark, path).select(*SNAPSHOT_COLUMNS, "versions")
+
+
 def parse_traits(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(traits, bad_documents) from current metadata rows.
 
@@ -71,7 +102,7 @@ def parse_traits(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def nft_traits(spark: SparkSession, root: str, bad_documents_path: str | None = None) -> DataFrame:
     """Traits of each token's current metadata; unparseable documents go to a side table."""
-    traits, bad = parse_traits(nft_latest_metadata(spark, root))
+    traits, bad = parse_traits(latest_metadata(Sources(spark, root).nft_metadata))
     bad.write.mode("errorifexists").parquet(bad_documents_path or new_run_dir(spark, "bad_metadata"))
     return traits
 
@@ -93,7 +124,7 @@ def trait_distribution_frame(traits: DataFrame) -> DataFrame:
 
 def trait_distribution(spark: SparkSession, root: str) -> DataFrame:
     """How common each trait value is within each collection."""
-    traits, _ = parse_traits(nft_latest_metadata(spark, root))
+    traits, _ = parse_traits(latest_metadata(Sources(spark, root).nft_metadata))
     return trait_distribution_frame(traits)
 
 

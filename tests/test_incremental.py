@@ -1,5 +1,7 @@
 """Incremental jobs equal full rebuilds, also after a run stopped midway."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,3 +48,32 @@ def test_restart_after_stop_gives_same_table(spark):
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     assert inc.last_cutoff(spark, state) == cutoffs[-1]
     assert got.where(F.col("block_day").isNull()).count() == 0
+
+
+def test_upsert_applied_twice_changes_nothing(spark):
+    from giftlens.sources.upsert import read_upserted, upsert
+
+    path = f"{new_run_dir(spark, 'upsert_twice')}/t"
+    reduce = inc.replace_by_key(["k"])
+    first = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int")
+    upsert(spark, path, first, ["k"], reduce, buckets=4)
+    second = spark.createDataFrame([("b", 20), ("c", 30)], "k string, v int")
+    upsert(spark, path, second, ["k"], reduce, buckets=4)
+    upsert(spark, path, second, ["k"], reduce, buckets=4)
+    got = sorted(read_upserted(spark, path).collect(), key=lambda r: (r.k is not None, r.k or ""))
+    assert [(r.k, r.v) for r in got] == [(None, 3), ("a", 1), ("b", 20), ("c", 30)]
+
+
+def test_metadata_upsert_repeated_batch_keeps_versions(spark):
+    from giftlens.plans import metadata
+    from giftlens.sources.upsert import read_upserted
+
+    path = f"{new_run_dir(spark, 'metadata_twice')}/t"
+    schema = "nft_id string, collection_address string, item_index bigint, name string, content_json string, updated_at timestamp_ntz"
+    early = spark.createDataFrame([("n1", "c", 1, " One ", None, dt.datetime(2024, 1, 1))], schema)
+    late = spark.createDataFrame([("n1", "c", 1, "one", "{bad", dt.datetime(2024, 2, 1))], schema)
+    metadata.upsert_latest(spark, path, early, buckets=4)
+    metadata.upsert_latest(spark, path, late, buckets=4)
+    metadata.upsert_latest(spark, path, late, buckets=4)
+    (row,) = read_upserted(spark, path).collect()
+    assert (row.name, row.content_json, row.versions) == ("one", "{bad", 2)
