@@ -60,8 +60,11 @@ def upsert(
         stored = existing.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
     merged = reduce(tagged.drop(BUCKET), stored).withColumn(BUCKET, bucket_of(keys, buckets))
     merged = merged.checkpoint(eager=True)
+    # Group rows by bucket before writing so each bucket gets few files rather
+    # than one per shuffle partition; adaptive execution splits a large bucket.
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", BUCKET)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
