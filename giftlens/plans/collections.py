@@ -150,14 +150,19 @@ def collection_daily_stats(spark: SparkSession, root: str) -> DataFrame:
     return daily_stats_mart(s.nft_events, s.gift_collections)
 
 
-def lower_median(values: DataFrame, by: list[str], value: str) -> DataFrame:
-    """(*by, median): the value at position ceil(n/2) in ascending order, exactly.
-
-    No task sees a whole group: values are first counted per distinct value,
-    then range-partitioned on (group, value), so a hot group spans many
-    partitions. Each partition ranks its own block of a group, the block sizes
-    (one row per partition and group) give each block's offset, and the
-    global rank is the block rank plus the offset.
+def exact_quantiles(
+    values: DataFrame, by: list[str], value: str, quantiles: dict[str, float], count_as: str | None = None
+) -> DataFrame:
+    """(*by, <name> per quantile): for each q, the value at position ceil(q*n) in ascending order.
+
+    q = 0 gives the minimum and q = 1 the maximum; ``count_as`` adds n under that name.
+
+    This is the nearest-rank (discrete) quantile, exactly. No task sees a whole
+    group: values are first counted per distinct value, then range-partitioned
+    on (group, value), so a hot group spans many partitions. Each partition
+    ranks its own block of a group, the block sizes (one row per partition and
+    group) give each block's offset, and the global rank is the block rank plus
+    the offset.
     """
     hist = values.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
     ranged = hist.repartitionByRange(*by, value).withColumn("_pid", F.spark_partition_id())
@@ -176,7 +181,19 @@ def lower_median(values: DataFrame, by: list[str], value: str) -> DataFrame:
         F.sum("_size").over(Window.partitionBy(*by)).alias("_n"),
     )
     ranked = local.join(offsets, ["_pid", *by]).withColumn("_rank", F.col("_local") + F.col("_offset"))
-    return ranked.where(F.col("_rank") >= F.ceil(F.col("_n") / 2)).groupBy(*by).agg(F.min(value).alias("median"))
+    # Each quantile is the first distinct value whose cumulative count reaches its position.
+    picks = [
+        F.min(F.when(F.col("_rank") >= F.greatest(F.ceil(F.lit(q) * F.col("_n")), F.lit(1)), F.col(value))).alias(name)
+        for name, q in quantiles.items()
+    ]
+    if count_as is not None:
+        picks.append(F.max("_n").alias(count_as))
+    return ranked.groupBy(*by).agg(*picks)
+
+
+def lower_median(values: DataFrame, by: list[str], value: str) -> DataFrame:
+    """(*by, median): the value at position ceil(n/2) in ascending order, exactly."""
+    return exact_quantiles(values, by, value, {"median": 0.5})
 
 
 def floor_price_mart(events, collections, as_of=C.DEFAULT_AS_OF, window_days: int = 7, clean=False) -> DataFrame:
@@ -214,6 +231,37 @@ def collection_daily_floor(spark: SparkSession, root: str, start_date: dt.dateti
     return daily_floor_mart(s.nft_events, s.gift_collections, start_date)
 
 
+PRICE_BANDS = {"_min": 0.0, "_p25": 0.25, "_p50": 0.5, "_p75": 0.75, "_max": 1.0}
+
+
+def price_bands_mart(events, collections, start=C.DEFAULT_START, clean=False) -> DataFrame:
+    """Per collection and day: priced sales, floor, quartiles and the highest price, in coins."""
+    sales = scoped_sales(events, collections, start, clean).where(F.col("price_nano").isNotNull())
+    sales = sales.select("collection_address", day_of("block_time").alias("day"), "price_nano")
+    by = ["collection_address", "day"]
+    # Count, floor and highest price come from the same ranked histogram: one pass over the sales.
+    bands = exact_quantiles(sales, by, "price_nano", PRICE_BANDS, count_as="priced_sales")
+    return bands.select(
+        *by,
+        "priced_sales",
+        coin("_min").alias("floor_coin"),
+        coin("_p25").alias("p25_coin"),
+        coin("_p50").alias("median_coin"),
+        coin("_p75").alias("p75_coin"),
+        coin("_max").alias("max_coin"),
+    )
+
+
+def collection_price_bands(spark: SparkSession, root: str, start_date: dt.datetime = C.DEFAULT_START) -> DataFrame:
+    """Daily price spread per collection: lower quartile, median and upper quartile of sales.
+
+    The floor alone is set by a single cheapest sale (often a mistaken or
+    wash-trade price); the quartiles show where most sales of the day land.
+    """
+    s = Sources(spark, root)
+    return price_bands_mart(s.nft_events, s.gift_collections, start_date)
+
+
 def unlisted_mart(events, collections) -> DataFrame:
     valid, _ = split_events(events)
     rows = distinct_events(unlisted(valid, collections))

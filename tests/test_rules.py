@@ -127,3 +127,44 @@ def test_unique_txs_estimate_is_close(spark):
     (row,) = daily.daily_unique_txs_mart(events(spark, rows), collections(spark, "C1")).collect()
     assert row.trade_count == 400
     assert abs(row.unique_txs - 200) <= 10
+
+
+def test_exact_quantiles_match_nearest_rank_on_hot_group(spark):
+    import math
+    import random
+
+    rng = random.Random(7)
+    # One hot group holding most rows, small groups, repeated values and a group of one.
+    rows = [("hot", rng.randint(1, 400)) for _ in range(3000)]
+    rows += [(f"g{i}", rng.choice([5, 5, 9, 1, 150])) for i in range(40) for _ in range(i % 7 + 1)]
+    rows += [("single", 42)]
+    df = spark.createDataFrame(rows, "g string, v bigint").repartition(8)
+    qs = {"q10": 0.1, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q100": 1.0}
+    got = {r["g"]: r for r in co.exact_quantiles(df, ["g"], "v", qs).collect()}
+    by_group = {}
+    for g, v in rows:
+        by_group.setdefault(g, []).append(v)
+    assert set(got) == set(by_group)
+    for g, vs in by_group.items():
+        vs.sort()
+        for name, q in qs.items():
+            assert got[g][name] == vs[max(1, math.ceil(q * len(vs))) - 1], (g, name)
+
+
+def test_price_bands_ignore_unpriced_and_repeated_sales(spark):
+    rows = [
+        {"tx": "a", "price": 10, "buyer": "W1"},
+        {"tx": "a", "price": 10, "buyer": "W1"},  # exact copy counts once
+        {"tx": "b", "price": 20, "buyer": "W2"},
+        {"tx": "c", "price": 30, "buyer": "W3"},
+        {"tx": "d", "price": 4000, "buyer": "W4"},
+        {"tx": "e", "price": None, "buyer": "W5"},
+        {"tx": "f", "price": 1, "buyer": "W6", "col": "OUT"},
+    ]
+    out = co.price_bands_mart(events(spark, rows), collections(spark, "C1")).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert r["priced_sales"] == 4
+    assert (r["floor_coin"], r["p25_coin"], r["median_coin"], r["p75_coin"], r["max_coin"]) == tuple(
+        x / 1e9 for x in (10, 10, 20, 30, 4000)
+    )
