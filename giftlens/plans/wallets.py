@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from giftlens import config as C
-from giftlens.functions.columns import bucketize, count_if, date_lit, day_of, days_before, pct, safe_div
+from giftlens.functions.columns import bucketize, count_if, date_lit, day_of, days_before, pct, safe_div, week_start
 from giftlens.operators import holdings as H
 from giftlens.operators.scope import scoped_sales
 from giftlens.sources.tables import Sources
@@ -316,3 +316,53 @@ def whale_wallets(spark: SparkSession, root: str, as_of: dt.date = C.DEFAULT_AS_
     """Buyers with at least 100 in-scope purchases in the 90 days before ``as_of``."""
     s = Sources(spark, root)
     return whale_wallets_frame(s.nft_events, s.gift_collections, as_of)
+
+
+# --- first-buyer retention -------------------------------------------------------------
+
+
+def cohort_retention_mart(events, collections, as_of=C.DEFAULT_AS_OF, horizon_weeks: int = 4, clean=False):
+    """Weekly cohorts of first-time buyers and how many buy again in the next weeks.
+
+    A wallet's cohort is the week (Monday) of its first in-scope purchase.
+    It counts as returned after one week when it buys in the following week,
+    and within the horizon when it buys in any of the ``horizon_weeks``
+    following weeks; further buys in the cohort week itself do not count.
+    Purchases with no known buyer cannot be followed and are left out.
+    """
+    sales = scoped_sales(events, collections, None, clean).where(F.col("owner_address").isNotNull())
+    # One row per (wallet, week): a wallet has at most one row per calendar week,
+    # so no group below is larger than the number of weeks in the feed.
+    weeks = sales.select(F.col("owner_address").alias("wallet"), week_start("block_time").alias("week")).distinct()
+    first = F.min("week").over(Window.partitionBy("wallet"))
+    gap = F.datediff(F.col("week"), F.col("cohort_week"))
+    per_wallet = (
+        weeks.withColumn("cohort_week", first)
+        .groupBy("wallet", "cohort_week")
+        .agg(
+            F.max(gap == 7).alias("_next"),
+            F.max((gap > 0) & (gap <= 7 * horizon_weeks)).alias("_within"),
+        )
+    )
+    cohorts = per_wallet.groupBy("cohort_week").agg(
+        F.count(F.lit(1)).alias("new_buyers"),
+        count_if(F.col("_next")).alias("returned_next_week"),
+        count_if(F.col("_within")).alias("returned_within_horizon"),
+    )
+    # The horizon is fully observed once its last week has ended before as_of.
+    horizon_end = F.date_add(F.col("cohort_week"), 7 * (horizon_weeks + 1))
+    return cohorts.select(
+        "cohort_week",
+        "new_buyers",
+        "returned_next_week",
+        "returned_within_horizon",
+        pct(F.col("returned_next_week"), F.col("new_buyers")).alias("retention_next_week_pct"),
+        pct(F.col("returned_within_horizon"), F.col("new_buyers")).alias("retention_within_horizon_pct"),
+        (horizon_end <= date_lit(as_of)).alias("horizon_complete"),
+    )
+
+
+def wallet_cohort_retention(spark: SparkSession, root: str, as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
+    """Share of each week's first-time buyers who buy again within four weeks."""
+    s = Sources(spark, root)
+    return cohort_retention_mart(s.nft_events, s.gift_collections, as_of)

@@ -168,3 +168,33 @@ def test_price_bands_ignore_unpriced_and_repeated_sales(spark):
     assert (r["floor_coin"], r["p25_coin"], r["median_coin"], r["p75_coin"], r["max_coin"]) == tuple(
         x / 1e9 for x in (10, 10, 20, 30, 4000)
     )
+
+
+def test_cohort_retention_weeks(spark):
+    mon = dt.datetime(2025, 9, 1, 10, 0)  # a Monday
+    week = dt.timedelta(days=7)
+    rows = [
+        # W1: first buy, again in the same week (does not count), then in week +1.
+        {"tx": "a1", "buyer": "W1", "at": mon},
+        {"tx": "a2", "buyer": "W1", "at": mon + dt.timedelta(days=3)},
+        {"tx": "a3", "buyer": "W1", "at": mon + week},
+        # W2: first buy, then only in week +4 (inside the horizon).
+        {"tx": "b1", "buyer": "W2", "at": mon + dt.timedelta(days=6, hours=13)},
+        {"tx": "b2", "buyer": "W2", "at": mon + 4 * week},
+        # W3: first buy, then in week +5 (outside the horizon); the repeated row counts once.
+        {"tx": "c1", "buyer": "W3", "at": mon},
+        {"tx": "c1", "buyer": "W3", "at": mon},
+        {"tx": "c2", "buyer": "W3", "at": mon + 5 * week},
+        # Unknown buyer and an out-of-scope collection are left out.
+        {"tx": "d1", "buyer": None, "at": mon},
+        {"tx": "e1", "buyer": "W4", "at": mon, "col": "OUT"},
+    ]
+    out = {
+        r["cohort_week"]: r
+        for r in wallets.cohort_retention_mart(events(spark, rows), collections(spark, "C1"), dt.date(2025, 10, 6)).collect()
+    }
+    assert set(out) == {dt.date(2025, 9, 1)}
+    r = out[dt.date(2025, 9, 1)]
+    assert (r["new_buyers"], r["returned_next_week"], r["returned_within_horizon"]) == (3, 1, 2)
+    assert r["retention_within_horizon_pct"] == 66.67
+    assert r["horizon_complete"] is True
