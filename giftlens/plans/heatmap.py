@@ -130,3 +130,31 @@ def whale_heatmap_grid(spark: SparkSession, root: str, as_of: dt.date = C.DEFAUL
     """Complete 7 x 24 whale heatmap, empty cells included."""
     s = Sources(spark, root)
     return whale_heatmap_grid_mart(s.nft_events, s.gift_collections, as_of)
+
+
+def whale_heatmap_by_collection_mart(events, collections, as_of=C.DEFAULT_AS_OF, whale_cut=C.WHALE_CUT, clean=False):
+    """Whale purchases per collection, UTC weekday and UTC+8 hour, with the collection's share per cell."""
+    trades = whale_trades(events, collections, as_of, whale_cut, clean)
+    cells = trades.groupBy(
+        "collection_address",
+        dow_sunday0("block_time").alias("day_of_week_num"),
+        ((F.hour("block_time") + C.LOCAL_OFFSET_HOURS) % 24).cast("int").alias("beijing_hour"),
+    ).agg(F.count(F.lit(1)).alias("whale_trades"), F.countDistinct("owner_address").alias("whale_buyers"))
+    # At most 168 cells per collection: the window is small whatever the data size.
+    total = F.sum("whale_trades").over(Window.partitionBy("collection_address"))
+    return cells.select(
+        "collection_address",
+        "day_of_week_num",
+        day_name("day_of_week_num").alias("day_name_cn"),
+        "beijing_hour",
+        "whale_trades",
+        "whale_buyers",
+        total.alias("collection_whale_trades"),
+        pct(F.col("whale_trades"), total).alias("pct_of_collection"),
+    )
+
+
+def whale_heatmap_by_collection(spark: SparkSession, root: str, as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
+    """Whale heatmap split by collection: which collections whales buy at which hours."""
+    s = Sources(spark, root)
+    return whale_heatmap_by_collection_mart(s.nft_events, s.gift_collections, as_of)
