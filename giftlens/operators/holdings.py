@@ -7,7 +7,9 @@ value carries its wallet count, and a cumulative count over the histogram in
 descending order says how many of its wallets fall inside the first N. The
 histogram has one row per distinct value, far fewer than wallets, so the only
 ordered window runs over a small table, and no task ever sorts all wallets of
-a hot collection.
+a hot collection. The size is bounded by the data: k distinct positive integer
+holdings add up to at least 1 + 2 + ... + k, so k <= sqrt(2 x tokens held)
+(about 141,000 rows for ten billion tokens).
 """
 
 from __future__ import annotations
