@@ -142,19 +142,48 @@ def whale_alert_stream(spark: SparkSession, root: str, late_limit_hours: float =
 # --- daily sales ------------------------------------------------------------------
 
 
+# Rows per written file when a micro-batch is split by day.
+ROWS_PER_FILE = 1_000_000
+
+
+def spread_by_day(rows: DataFrame, day_col: str, counts: dict, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Repartition so each day is written by ceil(rows / rows_per_file) tasks.
+
+    ``counts`` holds the rows of each day in ``rows``. A day holding most of a
+    batch (the current day of a live feed) is split over several tasks, while a
+    replay of many small days does not leave a file per day and task.
+    """
+    pieces = {day: max(1, -(-n // rows_per_file)) for day, n in counts.items()}
+    if not pieces:
+        return rows
+    per_day = F.create_map(*[c for day, k in pieces.items() for c in (F.lit(day), F.lit(k))])
+    salt = F.pmod(F.xxhash64(*rows.columns), F.element_at(per_day, F.col(day_col)))
+    return rows.repartition(sum(pieces.values()), F.col(day_col), salt)
+
+
 def _refresh_days(batch: DataFrame, batch_id: int, state: str) -> None:
     rows = batch.select("block_time", "owner_address", "collection_address").withColumn("day", F.to_date("block_time"))
-    _append_batch(rows, f"{state}/sales", batch_id, "day")
-    # The days of one micro-batch are few; recompute exactly those days.
-    days = [r[0] for r in rows.select("day").distinct().collect()]
+    # The micro-batch is used twice; keeping it avoids running the stream's
+    # de-duplication again (a lost block is recomputed from the batch's lineage).
+    rows = rows.persist()
+    try:
+        # The days of one micro-batch are few (bounded by the calendar).
+        counts = {r["day"]: r["n"] for r in rows.groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
+        _append_batch(spread_by_day(rows, "day", counts), f"{state}/sales", batch_id, "day")
+        days = list(counts)
+    finally:
+        rows.unpersist()
     if not days:
         return
-    stored = spark_of(batch).read.schema(
-        "block_time timestamp_ntz, owner_address string, collection_address string, day date, batch_id int"
-    ).parquet(f"{state}/sales")
+    # Read only the touched day folders, so a batch does not list the whole history.
+    stored = (
+        spark_of(batch)
+        .read.schema("block_time timestamp_ntz, owner_address string, collection_address string, day date, batch_id int")
+        .option("basePath", f"{state}/sales")
+        .parquet(*[f"{state}/sales/day={d.isoformat()}" for d in sorted(days)])
+    )
     daily = (
-        stored.where(F.col("day").isin(days))
-        .groupBy("day")
+        stored.groupBy("day")
         .agg(
             F.count(F.lit(1)).alias("sales"),
             F.countDistinct("owner_address").alias("buyers"),
