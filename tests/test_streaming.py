@@ -41,3 +41,20 @@ def test_hourly_buyers_within_bound(spark):
     assert (merged["sales_x"] == merged["sales_y"]).all()
     for approx, true in zip(merged["buyers_approx"], merged["buyers"]):
         assert abs(approx - true) <= (1 if true < 20 else 0.05 * true)
+
+
+def test_spread_by_day_splits_hot_day_and_keeps_rows(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    hot, cold = dt.date(2025, 9, 1), dt.date(2025, 9, 2)
+    rows = [(hot, i) for i in range(900)] + [(cold, i) for i in range(10)] + [(cold, 3)]
+    df = spark.createDataFrame(rows, "day date, v int")
+    spread = feeds.spread_by_day(df, "day", {hot: 900, cold: 11}, rows_per_file=100)
+    assert spread.rdd.getNumPartitions() == 9 + 1
+    assert sorted(spread.collect()) == sorted(df.collect())
+    per_part = spread.withColumn("p", F.spark_partition_id()).groupBy("p", "day").count().collect()
+    # The hot day lands in several tasks, none holding all of it.
+    hot_parts = [r["count"] for r in per_part if r["day"] == hot]
+    assert len(hot_parts) > 1 and max(hot_parts) < 900
