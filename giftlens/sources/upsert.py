@@ -49,7 +49,9 @@ def upsert(
     either input; ``stored`` holds the current rows of the touched buckets (or
     None on the first write).
     """
-    tagged = updates.withColumn(BUCKET, bucket_of(keys, buckets))
+    # The updates are used twice (touched buckets, then the merge): materialise
+    # them once rather than computing their plan again.
+    tagged = updates.withColumn(BUCKET, bucket_of(keys, buckets)).checkpoint(eager=True)
     # At most ``buckets`` small integers.
     touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
     if not touched:
