@@ -47,6 +47,20 @@ def calendar(series: DataFrame, day_col: str, step: str = "1 day") -> DataFrame:
     )
 
 
+def calendar_per_key(series: DataFrame, day_col: str, key: str, step: str = "1 day") -> DataFrame:
+    """(key, day_col): every key of ``series`` on every step from the first to the last value overall.
+
+    ``series`` is already aggregated (one row per step and key), so the overall
+    bounds are a window over a small table; each key then explodes its own
+    sequence, with no cross join.
+    """
+    whole = Window.partitionBy()
+    bounds = series.select(
+        key, F.min(day_col).over(whole).alias("_lo"), F.max(day_col).over(whole).alias("_hi")
+    ).groupBy(key).agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+    return bounds.select(key, F.explode(F.sequence("_lo", "_hi", F.expr(f"interval {step}"))).alias(day_col))
+
+
 def densify(series: DataFrame, day_col: str, fill: dict[str, object], step: str = "1 day") -> DataFrame:
     """Left join ``series`` onto its gap-free calendar, filling missing measures."""
     return calendar(series, day_col, step).join(series, day_col, "left").fillna(fill)

@@ -149,8 +149,9 @@ def refresh_daily_volume(spark, state: str, collections: DataFrame, days: list,
     pos = F.row_number().over(Window.orderBy("trade_date"))
     ranked = overview.withColumn("_pos", pos)
     first = min(touched)
-    reach = ranked.where(F.col("trade_date").isin(touched)).agg(F.max("_pos").alias("_last"))
-    changed = ranked.crossJoin(reach).where(
+    # Position of the last touched day, on every row (one row per day: a small window).
+    last = F.max(F.when(F.col("trade_date").isin(touched), F.col("_pos"))).over(Window.partitionBy())
+    changed = ranked.withColumn("_last", last).where(
         (F.col("trade_date") >= date_lit(first)) & (F.col("_pos") <= F.col("_last") + 29)
     ).drop("_pos", "_last")
     ingest.write_by_day(changed, f"{state}/daily_volume", "trade_date")

@@ -12,7 +12,7 @@ from giftlens import config as C
 from giftlens.functions.columns import coin, count_if, day_of, pct, safe_div, ts_lit, week_start
 from giftlens.operators import attribution as A
 from giftlens.operators.asof import rate_on_days
-from giftlens.operators.rolling import calendar
+from giftlens.operators.rolling import calendar_per_key
 from giftlens.operators.scope import scoped_sales
 from giftlens.sources.tables import Sources
 
@@ -198,11 +198,9 @@ def weekly_trend_calendar_mart(events, collections, messages, addresses, start=C
     weekly = sales.groupBy(week_start("block_time").alias("week"), "marketplace").agg(
         F.count(F.lit(1)).alias("trades")
     )
-    weeks = calendar(weekly, "week", "7 days")
-    markets = weekly.select("marketplace").distinct()
-    # Grid of calendar weeks x marketplaces seen: both sides are bounded by the
-    # calendar and the label list, never by the number of events.
-    grid = weeks.crossJoin(markets)
+    # Every marketplace seen, on every calendar week: bounded by the calendar
+    # and the label list, never by the number of events.
+    grid = calendar_per_key(weekly, "week", "marketplace", "7 days")
     dense = grid.join(weekly, ["week", "marketplace"], "left").fillna({"trades": 0})
     prev = F.lag("trades").over(Window.partitionBy("marketplace").orderBy("week"))
     return weekly_share(dense, "trades", "pct_share", ["week"]).select(

@@ -206,10 +206,17 @@ def concentration_by_value_mart(events, collections, clean=False) -> DataFrame:
         F.sum("wallets").over(Window.orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     )
     ranked = hist.withColumn("_before", before)
-    thresholds = ranked.agg(
-        *[F.min(F.when(F.col("_before") < F.lit(n), F.col("value"))).alias(f"v{n}") for n in SEGMENT_CUTS]
-    )
-    per_cut = hist.crossJoin(thresholds).agg(
+    # Each cut's threshold as a column on every histogram row (a window over the
+    # small histogram, so no join is needed).
+    whole = Window.partitionBy()
+    per_cut = ranked.select(
+        "value",
+        "wallets",
+        *[
+            F.min(F.when(F.col("_before") < F.lit(n), F.col("value"))).over(whole).alias(f"v{n}")
+            for n in SEGMENT_CUTS
+        ],
+    ).agg(
         *[
             agg
             for n in SEGMENT_CUTS
