@@ -165,7 +165,9 @@ def exact_quantiles(
     the offset.
     """
     hist = values.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
-    ranged = hist.repartitionByRange(*by, value).withColumn("_pid", F.spark_partition_id())
+    # Materialised once: block ranks and block offsets must come from one range
+    # partitioning, not from two samplings of the histogram.
+    ranged = hist.repartitionByRange(*by, value).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     block = Window.partitionBy("_pid", *by)
     local = ranged.withColumn(
         "_local", F.sum("_c").over(block.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))

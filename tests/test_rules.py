@@ -198,3 +198,51 @@ def test_cohort_retention_weeks(spark):
     assert (r["new_buyers"], r["returned_next_week"], r["returned_within_horizon"]) == (3, 1, 2)
     assert r["retention_within_horizon_pct"] == 66.67
     assert r["horizon_complete"] is True
+
+
+def test_previous_row_matches_sorted_lag_when_a_key_spans_partitions(spark):
+    import random
+
+    from giftlens.operators.ordered import with_previous
+
+    rng = random.Random(11)
+    # One key with most rows, many small keys, a key of one row and null order values.
+    rows = [("hot", rng.randint(0, 10_000), i) for i in range(2000)]
+    rows += [(f"k{i}", rng.choice([None, 1, 2, 3]), i) for i in range(300)]
+    rows += [("alone", 5, 0)]
+    df = spark.createDataFrame(rows, "k string, t int, u int")
+    # Keep every range partition separate so the hot key really spans several.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = with_previous(df, "k", ["t", "u"], []).withColumn("_pid", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len({r["_pid"] for r in out if r["k"] == "hot"}) > 1
+    expected = {}
+    by_key = {}
+    for k, t, u in rows:
+        by_key.setdefault(k, []).append((t, u))
+    for k, vals in by_key.items():
+        # Ascending with nulls first, as Spark orders.
+        vals.sort(key=lambda v: (v[0] is not None, v[0] if v[0] is not None else 0, v[1]))
+        for before, row in zip([None, *vals], vals):
+            expected[(k, *row)] = before
+    got = {(r["k"], r["t"], r["u"]): (None if r["prev_u"] is None else (r["prev_t"], r["prev_u"])) for r in out}
+    assert got == expected
+
+
+def test_resale_pairs_consecutive_sales_of_a_token(spark):
+    t = [T0 + dt.timedelta(hours=h) for h in (0, 10, 30)]
+    rows = [
+        {"tx": "s1", "nft": "N1", "at": t[0], "buyer": "A", "seller": "M", "price": 100},
+        {"tx": "s2", "nft": "N1", "at": t[1], "buyer": "B", "seller": "A", "price": 150},
+        {"tx": "s2", "nft": "N1", "at": t[1], "buyer": "B", "seller": "A", "price": 150},  # exact copy
+        {"tx": "s3", "nft": "N1", "at": t[2], "buyer": "C", "seller": "Z", "price": None},
+        {"tx": "s4", "nft": "N2", "at": t[0], "buyer": "D", "seller": "E", "price": 7},
+    ]
+    from giftlens.plans import resales
+
+    out = sorted(resales.resale_returns_mart(events(spark, rows), collections(spark, "C1")).collect(), key=lambda r: r["sale_time"])
+    assert [(r["tx_hash"], r["prev_tx_hash"]) for r in out] == [("s2", "s1"), ("s3", "s2")]
+    assert out[0]["hold_hours"] == 10.0 and out[0]["price_change_pct"] == 50.0 and out[0]["seller_is_prev_buyer"]
+    assert out[1]["price_change_pct"] is None and not out[1]["seller_is_prev_buyer"]
