@@ -3,7 +3,9 @@
 Every in-scope sale of a token that has an earlier sale is paired with that
 previous sale (the latest one before it). The pairing is a skew-safe ordered
 lag (``giftlens.operators.ordered``), so a token that changes hands very often
-is still spread over several tasks.
+is still spread over several tasks. The weekly summary per collection takes its
+medians from the exact quantile operator, which spreads a hot collection-week
+the same way.
 """
 
 from __future__ import annotations
@@ -11,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftlens.functions.columns import coin, pct
+from giftlens.functions.columns import coin, count_if, pct, week_start
 from giftlens.operators.ordered import with_previous
 from giftlens.operators.scope import scoped_sales
+from giftlens.plans.collections import exact_quantiles
 from giftlens.sources.tables import Sources
 
 # Total order of one token's sales: time first, then the remaining identity
@@ -49,3 +52,38 @@ def token_resale_returns(spark: SparkSession, root: str) -> DataFrame:
     """Each resale of an in-scope token with its previous sale, holding time and price change."""
     s = Sources(spark, root)
     return resale_returns_mart(s.nft_events, s.gift_collections)
+
+
+def resale_summary_mart(events, collections, quick_hours: float = 24.0, clean=False) -> DataFrame:
+    """Per collection and week of resale: how many, exact median hold and return, quick flips, profit share."""
+    by = ["collection_address", "week"]
+    resales = resale_returns_mart(events, collections, clean).withColumn("week", week_start("sale_time"))
+    per = resales.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("resales"),
+        count_if(F.col("hold_hours") < quick_hours).alias("quick_flips"),
+        F.count("price_change_pct").alias("priced_resales"),
+        count_if(F.col("price_change_pct") > 0).alias("_gains"),
+    )
+    hold = exact_quantiles(resales, by, "hold_hours", {"median_hold_hours": 0.5})
+    change = exact_quantiles(
+        resales.where(F.col("price_change_pct").isNotNull()), by, "price_change_pct", {"median_price_change_pct": 0.5}
+    )
+    return (
+        per.join(hold, by, "left")
+        .join(change, by, "left")
+        .select(
+            *by,
+            "resales",
+            "quick_flips",
+            "median_hold_hours",
+            "priced_resales",
+            "median_price_change_pct",
+            pct(F.col("_gains"), F.col("priced_resales")).alias("gain_share_pct"),
+        )
+    )
+
+
+def collection_resale_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly flipping summary per collection, from each resale and its previous sale."""
+    s = Sources(spark, root)
+    return resale_summary_mart(s.nft_events, s.gift_collections)
