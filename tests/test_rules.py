@@ -246,3 +246,23 @@ def test_resale_pairs_consecutive_sales_of_a_token(spark):
     assert [(r["tx_hash"], r["prev_tx_hash"]) for r in out] == [("s2", "s1"), ("s3", "s2")]
     assert out[0]["hold_hours"] == 10.0 and out[0]["price_change_pct"] == 50.0 and out[0]["seller_is_prev_buyer"]
     assert out[1]["price_change_pct"] is None and not out[1]["seller_is_prev_buyer"]
+
+
+def test_resale_summary_medians_and_quick_flips(spark):
+    from giftlens.plans import resales
+
+    mon = dt.datetime(2025, 9, 1, 0, 0)  # a Monday
+    rows = [
+        {"tx": "a0", "nft": "N1", "at": mon - dt.timedelta(days=3), "buyer": "A", "price": 100},
+        {"tx": "a1", "nft": "N1", "at": mon + dt.timedelta(hours=2), "buyer": "B", "seller": "A", "price": 200},
+        {"tx": "a2", "nft": "N1", "at": mon + dt.timedelta(hours=12), "buyer": "C", "seller": "B", "price": 100},
+        {"tx": "b0", "nft": "N2", "at": mon, "buyer": "D", "price": 50},
+        {"tx": "b1", "nft": "N2", "at": mon + dt.timedelta(days=2), "buyer": "E", "seller": "D", "price": None},
+    ]
+    out = resales.resale_summary_mart(events(spark, rows), collections(spark, "C1")).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert r["week"] == dt.date(2025, 9, 1)
+    # Holds: 74 h, 10 h, 48 h -> lower median 48; price changes: +100 %, -50 % -> lower median -50.
+    assert (r["resales"], r["quick_flips"], r["median_hold_hours"]) == (3, 1, 48.0)
+    assert (r["priced_resales"], r["median_price_change_pct"], r["gain_share_pct"]) == (2, -50.0, 50.0)
