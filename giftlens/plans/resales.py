@@ -57,7 +57,12 @@ def token_resale_returns(spark: SparkSession, root: str) -> DataFrame:
 def resale_summary_mart(events, collections, quick_hours: float = 24.0, clean=False) -> DataFrame:
     """Per collection and week of resale: how many, exact median hold and return, quick flips, profit share."""
     by = ["collection_address", "week"]
-    resales = resale_returns_mart(events, collections, clean).withColumn("week", week_start("sale_time"))
+    # Used three times below: pair the sales once rather than re-running the pairing.
+    resales = (
+        resale_returns_mart(events, collections, clean)
+        .select("collection_address", week_start("sale_time").alias("week"), "hold_hours", "price_change_pct")
+        .checkpoint(eager=True)
+    )
     per = resales.groupBy(*by).agg(
         F.count(F.lit(1)).alias("resales"),
         count_if(F.col("hold_hours") < quick_hours).alias("quick_flips"),
