@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from giftlens.session import materialize
+
 
 def with_previous(rows: DataFrame, key: str, order: list[str], carry: list[str], prefix: str = "prev_") -> DataFrame:
     """``rows`` plus ``<prefix><c>`` for each column in ``order`` and ``carry``: the values
@@ -28,7 +30,7 @@ def with_previous(rows: DataFrame, key: str, order: list[str], carry: list[str],
     fields = [*order, *[c for c in carry if c not in order]]
     # Materialised once: the partition ids below must come from one range
     # partitioning, not from two samplings of the input.
-    ranged = rows.repartitionByRange(key, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    ranged = materialize(rows.repartitionByRange(key, *order).withColumn("_pid", F.spark_partition_id()))
     # Struct comparison is field by field with nulls first, the same order as the
     # range partitioning and the window below.
     packed = F.struct(F.col(key).alias("_key"), *[F.col(c) for c in fields])

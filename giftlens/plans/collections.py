@@ -12,6 +12,7 @@ from giftlens.functions.columns import bucketize, coin, count_if, day_of, days_b
 from giftlens.operators.holdings import value_histogram
 from giftlens.operators.scope import clean_scoped, distinct_events, scoped_kinds, scoped_sales, unlisted
 from giftlens.plans.wallets import SEGMENT_CUTS, segments_from_histogram
+from giftlens.session import materialize
 from giftlens.sources.ingest import split_events
 from giftlens.sources.tables import Sources
 
@@ -167,7 +168,7 @@ def exact_quantiles(
     hist = values.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
     # Materialised once: block ranks and block offsets must come from one range
     # partitioning, not from two samplings of the histogram.
-    ranged = hist.repartitionByRange(*by, value).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    ranged = materialize(hist.repartitionByRange(*by, value).withColumn("_pid", F.spark_partition_id()))
     block = Window.partitionBy("_pid", *by)
     local = ranged.withColumn(
         "_local", F.sum("_c").over(block.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -33,7 +33,7 @@ from giftlens.operators.scope import distinct_events, in_scope, of_type
 from giftlens.plans.daily import daily_activity, overview_windows
 from giftlens.plans.jobs import read_wallet_days
 from giftlens.plans.wallets import leaderboard_from_totals, wallet_daily_activity_frame
-from giftlens.session import new_run_dir
+from giftlens.session import materialize, new_run_dir
 from giftlens.sources import ingest
 from giftlens.sources.tables import Sources
 from giftlens.sources.upsert import read_upserted, upsert
@@ -98,7 +98,7 @@ def merge_batch(spark: SparkSession, raw: DataFrame, state: str, cutoff: dt.date
             "block_day", F.to_date("block_time")
         )
     # Materialise before overwriting the partitions it was read from.
-    merged = merged.select(*ingest.CLEAN_EVENT_COLUMNS).checkpoint(eager=True)
+    merged = materialize(merged.select(*ingest.CLEAN_EVENT_COLUMNS))
     ingest.write_by_day(merged, f"{state}/events", "block_day")
     return days
 

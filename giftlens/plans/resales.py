@@ -17,6 +17,7 @@ from giftlens.functions.columns import coin, count_if, pct, week_start
 from giftlens.operators.ordered import with_previous
 from giftlens.operators.scope import scoped_sales
 from giftlens.plans.collections import exact_quantiles
+from giftlens.session import materialize
 from giftlens.sources.tables import Sources
 
 # Total order of one token's sales: time first, then the remaining identity
@@ -58,10 +59,10 @@ def resale_summary_mart(events, collections, quick_hours: float = 24.0, clean=Fa
     """Per collection and week of resale: how many, exact median hold and return, quick flips, profit share."""
     by = ["collection_address", "week"]
     # Used three times below: pair the sales once rather than re-running the pairing.
-    resales = (
-        resale_returns_mart(events, collections, clean)
-        .select("collection_address", week_start("sale_time").alias("week"), "hold_hours", "price_change_pct")
-        .checkpoint(eager=True)
+    resales = materialize(
+        resale_returns_mart(events, collections, clean).select(
+            "collection_address", week_start("sale_time").alias("week"), "hold_hours", "price_change_pct"
+        )
     )
     per = resales.groupBy(*by).agg(
         F.count(F.lit(1)).alias("resales"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here assumes: UTC wall clock (event times carry no zone),
 # adaptive execution for partition coalescing, skew splitting and runtime
@@ -38,6 +38,19 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored below the shared folder, with its lineage cut.
+
+    Uses the context's checkpoint folder, taking it from ``spark.checkpoint.dir``
+    when that is set only as a session setting.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/giftlens/{job}/{uuid.uuid4().hex}"

@@ -17,6 +17,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from giftlens.session import materialize
+
 BUCKET = "bucket"
 
 
@@ -51,7 +53,7 @@ def upsert(
     """
     # The updates are used twice (touched buckets, then the merge): materialise
     # them once rather than computing their plan again.
-    tagged = updates.withColumn(BUCKET, bucket_of(keys, buckets)).checkpoint(eager=True)
+    tagged = materialize(updates.withColumn(BUCKET, bucket_of(keys, buckets)))
     # At most ``buckets`` small integers.
     touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
     if not touched:
@@ -61,7 +63,7 @@ def upsert(
     if existing is not None:
         stored = existing.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
     merged = reduce(tagged.drop(BUCKET), stored).withColumn(BUCKET, bucket_of(keys, buckets))
-    merged = merged.checkpoint(eager=True)
+    merged = materialize(merged)
     # Group rows by bucket before writing so each bucket gets few files rather
     # than one per shuffle partition; adaptive execution splits a large bucket.
     (

@@ -266,3 +266,12 @@ def test_resale_summary_medians_and_quick_flips(spark):
     # Holds: 74 h, 10 h, 48 h -> lower median 48; price changes: +100 %, -50 % -> lower median -50.
     assert (r["resales"], r["quick_flips"], r["median_hold_hours"]) == (3, 1, 48.0)
     assert (r["priced_resales"], r["median_price_change_pct"], r["gain_share_pct"]) == (2, -50.0, 50.0)
+
+
+def test_materialize_stores_rows_and_cuts_lineage(spark):
+    from giftlens.session import materialize
+
+    df = spark.range(50).withColumn("sq", F.col("id") * F.col("id"))
+    stored = materialize(df.where(F.col("id") % 7 == 0))
+    assert sorted(r["sq"] for r in stored.collect()) == [i * i for i in range(0, 50, 7)]
+    assert "Range" not in stored._jdf.queryExecution().optimizedPlan().toString()
