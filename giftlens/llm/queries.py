@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from giftlens.llm import near_duplicates
+from giftlens.llm import near_duplicates, packing, sharding
 from giftlens.llm.common import text_session
 
 
@@ -15,3 +15,13 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return near_duplicates.near_duplicate_groups(_table(spark, sf_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place of every piece of every document in the training sequences."""
+    return packing.pack_documents(_table(spark, sf_dir, "documents")).drop("ids")
+
+
+def shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shard of every document, of 40 shards."""
+    return sharding.shard_documents(_table(spark, sf_dir, "documents"), 40)
