@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from giftlens.llm import near_duplicates, packing, sharding
+from giftlens.llm import decontamination, near_duplicates, packing, sharding
 from giftlens.llm.common import text_session
 
 
@@ -25,3 +25,8 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shard of every document, of 40 shards."""
     return sharding.shard_documents(_table(spark, sf_dir, "documents"), 40)
+
+
+def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of every document that repeats benchmark passages."""
+    return decontamination.benchmark_hits(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
