@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from giftlens.llm import decontamination, near_duplicates, packing, sharding
+from giftlens.llm import decontamination, near_duplicates, packing, personal_data, sharding
 from giftlens.llm.common import text_session
 
 
@@ -30,3 +31,14 @@ def shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Share of every document that repeats benchmark passages."""
     return decontamination.benchmark_hits(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = personal_data.find_personal_data(_table(spark, sf_dir, "documents"))
+    return found.select(
+        "doc_id",
+        *[F.size(F.col("base")[kind]).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(personal_data.span_list(F.col("base")), 256).alias("base_sha256"),
+        personal_data.span_list(F.col("base"), F.col("added")).alias("spans"),
+    )
