@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftlens.llm import decontamination, near_duplicates, packing, personal_data, sharding
+from giftlens.llm import decontamination, near_duplicates, packing, personal_data, quality, sharding, toxicity, web_pages
 from giftlens.llm.common import text_session
 
 
@@ -42,3 +42,18 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(personal_data.span_list(F.col("base")), 256).alias("base_sha256"),
         personal_data.span_list(F.col("base"), F.col("added")).alias("spans"),
     )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document."""
+    return toxicity.toxicity_scores(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Statistics of every document and whether the quality rules keep it."""
+    return quality.judge_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+
+
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return web_pages.extract_main_text(_table(spark, sf_dir, "pages"))
