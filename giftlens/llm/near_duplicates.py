@@ -237,3 +237,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .select("doc_id", "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))
     )
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group, the one with the smallest doc_id, and all columns.
+
+    Of rows with the same doc_id one stays; rows without a doc_id all stay.
+    """
+    kept = near_duplicate_groups(docs).where("kept and doc_id is not null").select(F.col("doc_id").alias("_id")).distinct()
+    named = docs.join(kept, F.col("doc_id") == F.col("_id"), "left_semi").dropDuplicates(["doc_id"])
+    return named.union(docs.where("doc_id is null"))

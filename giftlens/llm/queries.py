@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftlens.llm import decontamination, near_duplicates, packing, personal_data, quality, sharding, toxicity, web_pages
+from giftlens.llm import decontamination, lines, near_duplicates, packing, personal_data, quality, sharding, toxicity, web_pages
 from giftlens.llm.common import text_session
 
 
@@ -57,3 +57,8 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Main text of every web page."""
     return web_pages.extract_main_text(_table(spark, sf_dir, "pages"))
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Copies and near copies of every line of every document."""
+    return lines.line_classes(_table(spark, sf_dir, "documents")).drop("text_hash")
