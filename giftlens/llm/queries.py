@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftlens.llm import decontamination, lines, near_duplicates, packing, personal_data, quality, sharding, toxicity, web_pages
+from giftlens.llm import (
+    decontamination,
+    language_model,
+    lines,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    sharding,
+    toxicity,
+    web_pages,
+)
 from giftlens.llm.common import text_session
 
 
@@ -62,3 +73,8 @@ def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Copies and near copies of every line of every document."""
     return lines.line_classes(_table(spark, sf_dir, "documents")).drop("text_hash")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of the corpus."""
+    return language_model.score_documents(_table(spark, sf_dir, "documents"))
