@@ -24,6 +24,8 @@ EDITS = 2
 LEAST_CHARS = 40
 # Lines whose segments a task remembers, to send those of frequent lines once.
 REMEMBERED = 200_000
+PAIR_BITS_CHANGED = 4 * EDITS
+_POWERS = 1 << np.arange(40, dtype=np.int64)
 
 
 def within(a: str, b: str, limit: int) -> bool:
@@ -95,12 +97,23 @@ def segment_keys(line: str) -> tuple[list[int], list[int]]:
     return own, sought
 
 
-def _hash(line: str) -> int:
-    return xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass")) - (1 << 63)
+def line_id(line: str) -> int:
+    """64-bit id of a line: 40 bits of letter pairs and 24 of a hash.
+
+    A pair bit tells whether the letter pairs that fall on it occur an odd number of times.
+    One edit changes four bits at most, so lines whose ids differ in more than
+    ``PAIR_BITS_CHANGED`` of them are not within ``EDITS`` edits.
+    """
+    raw = line.encode("utf-32-le", "surrogatepass")
+    codes = np.frombuffer(raw, np.uint32)
+    pairs = (codes[:-1] * np.uint32(0x9E3779B1) + codes[1:] * np.uint32(0x85EBCA77)).astype(np.int64) * 40 >> 32
+    odd = np.bincount(pairs, minlength=40) & 1
+    value = int(odd @ _POWERS) << 24 | xxhash.xxh3_64_intdigest(raw) & 0xFFFFFF
+    return value - (value >> 63 << 64)
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, line_no, line) of every line that is long enough; ``line`` is a hash."""
+    """(doc_id, text_hash, line_no, line) of every line that is long enough; ``line`` is its id."""
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,7 +123,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
                     if len(line) >= LEAST_CHARS:
                         row.append(i)
                         number.append(n)
-                        value.append(_hash(line))
+                        value.append(line_id(line))
             taken = batch.take(pa.array(row, pa.int32()))
             yield pa.RecordBatch.from_arrays(
                 [taken.column(0), taken.column(1), pa.array(number, pa.int32()), pa.array(value, pa.int64())],
@@ -130,7 +143,7 @@ def _keys(docs: DataFrame) -> DataFrame:
             found, lines, counts = [], [], []
             for text in batch.column(0).to_pylist():
                 for line in (text or "").split("\n"):
-                    if len(line) < LEAST_CHARS or (value := _hash(line)) in seen:
+                    if len(line) < LEAST_CHARS or (value := line_id(line)) in seen:
                         continue
                     if len(seen) >= REMEMBERED:
                         seen.clear()
@@ -157,9 +170,11 @@ def similar_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     keys = _keys(docs).repartition("key").dropDuplicates(["key", "line", "own"])
     one, two = keys.alias("one"), keys.alias("two")
     # Both sides read the same shuffled keys; the condition names both, so that neither is filtered apart.
+    changed = F.bit_count(F.shiftrightunsigned(F.col("one.line").bitwiseXOR(F.col("two.line")), 24))
     pairs = materialize(
         one.join(two, F.col("one.key") == F.col("two.key"))
         .where("one.line < two.line and one.own + two.own > 0")
+        .where(changed <= PAIR_BITS_CHANGED)
         .select(F.col("one.line").alias("a"), F.col("two.line").alias("b"))
         .distinct()
     )
@@ -174,7 +189,7 @@ def similar_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
             for text, own in zip(rows.text, rows.places):
                 lines = (text or "").split("\n")
                 for place in own:
-                    if place["line_no"] < len(lines) and _hash(lines[place["line_no"]]) == place["line"]:
+                    if place["line_no"] < len(lines) and line_id(lines[place["line_no"]]) == place["line"]:
                         found[place["line"]] = lines[place["line_no"]]
             yield pd.DataFrame({"line": pd.Series(found.keys(), dtype="int64"), "text": pd.Series(found.values(), dtype="object")})
 
