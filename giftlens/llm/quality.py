@@ -133,7 +133,7 @@ def learn_rules(rows: pd.DataFrame, features: list[str] = RATIOS) -> list[Rule]:
     rows = rows.sort_values("doc_id", kind="stable").reset_index(drop=True)
     while len(rules) < MOST_RULES and len(rows) > 10:
         bad = rows["quality"].to_numpy() == 0
-        test = np.arange(len(rows)) % 3 == 2
+        test = np.random.default_rng(len(rows)).random(len(rows)) < 1 / 3
         if not bad[~test].any():
             break
         rule = _grow(rows[~test], bad[~test], features)

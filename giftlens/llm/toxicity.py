@@ -100,7 +100,7 @@ def label_model(fired: np.ndarray, label: np.ndarray, count: np.ndarray) -> np.n
             expected = posterior[:, None] * toxic + (1 - posterior)[:, None] * clean
             rest = (voters - expected) * seen * np.sqrt(count)[:, None]
             together = rest.T @ rest
-            size = np.sqrt(np.maximum(np.diag(together), 1e-9))
+            size = np.sqrt(np.maximum(np.diag(together), 0.002 * count.sum()))  # errors too rare to compare
             weight = 1 / np.maximum(1, (np.clip(together / np.outer(size, size), 0, 1) > 0.5).sum(1))
     return posterior
 
