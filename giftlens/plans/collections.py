@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from giftlens import config as C
-from giftlens.functions.columns import bucketize, coin, count_if, day_of, days_before
+from giftlens.functions.columns import bucketize, coin, count_if, day_of, days_before, safe_div
 from giftlens.operators.holdings import value_histogram
 from giftlens.operators.scope import clean_scoped, distinct_events, scoped_kinds, scoped_sales, unlisted
 from giftlens.plans.wallets import SEGMENT_CUTS, segments_from_histogram
@@ -225,7 +225,7 @@ def daily_floor_mart(events, collections, start=C.DEFAULT_START, clean=False) ->
         coin(F.min("price_nano")).alias("floor_coin"), F.count(F.lit(1)).alias("priced_sales")
     )
     prev = F.lag("floor_coin").over(Window.partitionBy("collection_address").orderBy("day"))
-    return daily.withColumn("floor_change_pct", F.round(F.lit(100.0) * (F.col("floor_coin") / prev - 1), 2))
+    return daily.withColumn("floor_change_pct", F.round(F.lit(100.0) * (safe_div(F.col("floor_coin"), prev) - 1), 2))
 
 
 def collection_daily_floor(spark: SparkSession, root: str, start_date: dt.datetime = C.DEFAULT_START) -> DataFrame:
@@ -296,12 +296,6 @@ def current_owner_frame(events, collections, clean=False) -> DataFrame:
     )
 
 
-def token_current_owner(spark: SparkSession, root: str) -> DataFrame:
-    """Current owner of every in-scope token from its latest event."""
-    s = Sources(spark, root)
-    return current_owner_frame(s.nft_events, s.gift_collections)
-
-
 def concentration_current_mart(events, collections, clean=False) -> DataFrame:
     owners = current_owner_frame(events, collections, clean).where(F.col("owner_address").isNotNull())
     held = owners.groupBy("owner_address").agg(F.count(F.lit(1)).alias("tokens"))

@@ -4,11 +4,11 @@ The raw feed is consumed in batches by ``ingested_at``. A run takes the rows
 after the stored progress marker up to its cut-off, merges them into the clean
 event table, refreshes the partial tables of the days it touched, and only
 then appends its cut-off to the progress table. A run that stops midway is
-simply run again: every step recomputes whole day partitions from the merged
-events, so repeating a step gives the same tables (idempotent upsert).
+simply run again with the same state folder: events already stored are never
+rewritten, and every later step recomputes whole day partitions from them.
 
 Layout below a state folder:
-    events/            clean events, partitioned by block_day
+    events/            clean events, partitioned by batch cut-off and block_day
     quarantine/        invalid rows, partitioned by batch cut-off
     progress/          one row per finished run (cutoff)
     daily_counts/      per-day sale and mint counts (daily overview partial)
@@ -33,7 +33,7 @@ from giftlens.operators.scope import distinct_events, in_scope, of_type
 from giftlens.plans.daily import daily_activity, overview_windows
 from giftlens.plans.jobs import read_wallet_days
 from giftlens.plans.wallets import leaderboard_from_totals, wallet_daily_activity_frame
-from giftlens.session import materialize, new_run_dir
+from giftlens.session import new_run_dir
 from giftlens.sources import ingest
 from giftlens.sources.tables import Sources
 from giftlens.sources.upsert import read_upserted, upsert
@@ -73,9 +73,12 @@ def batch_cutoffs(raw: DataFrame, batches: int) -> list[dt.datetime]:
 
 
 def merge_batch(spark: SparkSession, raw: DataFrame, state: str, cutoff: dt.datetime) -> list[dt.date]:
-    """Merge feed rows up to ``cutoff`` (after the progress marker) into ``state``/events.
+    """Add feed rows up to ``cutoff`` (after the progress marker) to ``state``/events.
 
-    Returns the event days the batch touched. Does not advance the marker.
+    A batch writes folders of its own and never those of earlier batches, so a run that
+    stops midway loses nothing, and a small batch writes little. Readers merge the
+    batches (``clean_table``). Returns the event days the batch touched. Does not advance
+    the marker.
     """
     after = last_cutoff(spark, state)
     batch = raw.where(F.col("ingested_at") <= ts_lit(cutoff))
@@ -88,23 +91,27 @@ def merge_batch(spark: SparkSession, raw: DataFrame, state: str, cutoff: dt.date
     fresh = ingest.clean_events(batch)
     # The days of one batch are bounded by the calendar: a short list.
     days = [r[0] for r in fresh.select("block_day").distinct().collect()]
-    if not days:
-        return []
-    existing = _read_or_none(spark, f"{state}/events", ingest.CLEAN_EVENTS)
-    merged = fresh
-    if existing is not None:
-        old = existing.where(F.col("block_day").isin(days)).select(*ingest.CLEAN_EVENT_COLUMNS)
-        merged = distinct_events(old.drop("block_day").unionByName(fresh.drop("block_day"))).withColumn(
-            "block_day", F.to_date("block_time")
-        )
-    # Materialise before overwriting the partitions it was read from.
-    merged = materialize(merged.select(*ingest.CLEAN_EVENT_COLUMNS))
-    ingest.write_by_day(merged, f"{state}/events", "block_day")
+    (
+        fresh.select(*ingest.CLEAN_EVENT_COLUMNS)
+        .withColumn("batch", F.lit(cutoff.isoformat()))
+        .hint("rebalance", "block_day")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch", "block_day")
+        .parquet(f"{state}/events")
+    )
     return days
 
 
-def clean_table(spark: SparkSession, state: str) -> DataFrame:
-    return ingest.read_clean_events(spark, f"{state}/events")
+def clean_table(spark: SparkSession, state: str, days: list | None = None) -> DataFrame:
+    """Clean events of all batches, each event once; only those of ``days`` if given."""
+    rows = _read_or_none(spark, f"{state}/events", ingest.CLEAN_EVENTS)
+    if rows is None:
+        rows = spark.createDataFrame([], ingest.CLEAN_EVENTS)
+    if days is not None:
+        rows = rows.where(F.col("block_day").isin(days))
+    merged = distinct_events(rows).withColumn("block_day", F.to_date("block_time"))
+    return merged.select(*ingest.CLEAN_EVENT_COLUMNS)
 
 
 def run_batches(spark: SparkSession, source_root: str, state: str, batches: int, refresh) -> None:
@@ -119,9 +126,9 @@ def run_batches(spark: SparkSession, source_root: str, state: str, batches: int,
         mark_done(spark, state, cutoff)
 
 
-def incremental_event_merge(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
+def incremental_event_merge(spark: SparkSession, root: str, batches: int = 4, state: str | None = None) -> DataFrame:
     """Merge the event feed into the clean table batch by batch; returns the final table."""
-    state = new_run_dir(spark, "incremental_event_merge")
+    state = state or new_run_dir(spark, "incremental_event_merge")
     run_batches(spark, root, state, batches, lambda days, cutoff: None)
     return clean_table(spark, state)
 
@@ -133,7 +140,7 @@ def refresh_daily_volume(spark, state: str, collections: DataFrame, days: list,
     """Recompute the touched days' counts, then the overview rows whose windows see them."""
     if not days:
         return
-    events = clean_table(spark, state).where(F.col("block_day").isin(days))
+    events = clean_table(spark, state, days)
     counts = daily_activity(events, collections, start, clean=True)
     touched = [d for d in days if d >= start.date()]
     if not touched:
@@ -173,10 +180,10 @@ DAILY_COLUMNS = [
 
 
 def daily_volume_incremental(
-    spark: SparkSession, root: str, start_date: dt.datetime = C.DEFAULT_START, batches: int = 4
+    spark: SparkSession, root: str, start_date: dt.datetime = C.DEFAULT_START, batches: int = 4, state: str | None = None
 ) -> DataFrame:
     """Keep the daily overview current batch by batch; returns the table after the last run."""
-    state = new_run_dir(spark, "daily_volume_incremental")
+    state = state or new_run_dir(spark, "daily_volume_incremental")
     collections = Sources(spark, root).gift_collections
 
     def refresh(days, cutoff):
@@ -192,7 +199,7 @@ def daily_volume_incremental(
 def refresh_wallet_partials(spark, state: str, collections: DataFrame, days: list) -> None:
     if not days:
         return
-    events = clean_table(spark, state).where(F.col("block_day").isin(days))
+    events = clean_table(spark, state, days)
     ingest.write_by_day(
         wallet_daily_activity_frame(events, collections, clean=True),
         f"{state}/wallet_days",
@@ -246,10 +253,10 @@ LEADERBOARD_COLUMNS = [
 
 
 def wallet_totals_incremental(
-    spark: SparkSession, root: str, as_of: dt.date = C.DEFAULT_AS_OF, batches: int = 4
+    spark: SparkSession, root: str, as_of: dt.date = C.DEFAULT_AS_OF, batches: int = 4, state: str | None = None
 ) -> DataFrame:
     """Keep the wallet leaderboard current from per-day partials; returns it after the last run."""
-    state = new_run_dir(spark, "wallet_totals_incremental")
+    state = state or new_run_dir(spark, "wallet_totals_incremental")
     collections = Sources(spark, root).gift_collections
 
     def refresh(days, cutoff):
@@ -274,7 +281,7 @@ def refresh_token_days(spark, state: str, collections: DataFrame, days: list) ->
     """Per (token, day) partial: latest (time, owner) of the day and the day's events."""
     if not days:
         return
-    events = in_scope(clean_table(spark, state).where(F.col("block_day").isin(days)), collections)
+    events = in_scope(clean_table(spark, state, days), collections)
     partial = events.groupBy(*TOKEN, F.col("block_day").alias("day")).agg(
         F.max(F.struct("block_time", "owner_address")).alias("last"), F.count(F.lit(1)).alias("events")
     )

@@ -319,8 +319,11 @@ def price_gap_mart(
     # At most one row per marketplace on each side of a (collection, day), so the
     # pairs per key are bounded by the size of the marketplace list.
     pairs = a.join(b, ["collection_address", "day"]).where(F.col("market_a") < F.col("market_b"))
-    gap = F.abs(F.col("price_a") - F.col("price_b")) / F.least("price_a", "price_b")
-    return pairs.withColumn("gap", gap).where(F.col("gap") > threshold)
+    # Against a price of zero the gap has no size (null), but is over any threshold.
+    apart, low = F.abs(F.col("price_a") - F.col("price_b")), F.least("price_a", "price_b")
+    gap = safe_div(apart, low)
+    over = (gap > threshold) | ((low == 0) & (apart > 0))
+    return pairs.where(over).select("collection_address", "day", "market_a", "market_b", "price_a", "price_b", gap.alias("gap"))
 
 
 def cross_marketplace_price_gap(spark: SparkSession, root: str, start_date: dt.datetime = C.DEFAULT_START) -> DataFrame:

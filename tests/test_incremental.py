@@ -77,3 +77,25 @@ def test_metadata_upsert_repeated_batch_keeps_versions(spark):
     metadata.upsert_latest(spark, path, late, buckets=4)
     (row,) = read_upserted(spark, path).collect()
     assert (row.name, row.content_json, row.versions) == ("one", "{bad", 2)
+
+
+def test_a_stopped_run_resumes_without_losing_events(spark, sf001, tmp_path, monkeypatch):
+    state, done = str(tmp_path / "state"), inc.mark_done
+    calls = []
+
+    def stop_at_second(session, folder, cutoff):
+        calls.append(cutoff)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        done(session, folder, cutoff)
+
+    monkeypatch.setattr(inc, "mark_done", stop_at_second)
+    with pytest.raises(RuntimeError):
+        inc.daily_volume_incremental(spark, sf001, batches=3, state=state)
+    first = sorted(p for p in (tmp_path / "state/events").glob("batch=*"))[0]
+    before = {p: p.stat().st_mtime_ns for p in first.rglob("*.parquet")}
+    monkeypatch.setattr(inc, "mark_done", done)
+    resumed = inc.daily_volume_incremental(spark, sf001, batches=3, state=state)
+    whole = inc.daily_volume_incremental(spark, sf001, batches=1)
+    assert sorted(map(str, resumed.collect())) == sorted(map(str, whole.collect()))
+    assert before == {p: p.stat().st_mtime_ns for p in first.rglob("*.parquet")}
