@@ -29,7 +29,7 @@ PRIOR_WEIGHT = 4.0
 # Part of the tree in a word's probability; its frequency has the rest.
 TREE_SHARE = 0.05
 # Frequent words whose counts go to every task; the others are joined.
-FREQUENT_WORDS = 2_000_000
+FREQUENT_WORDS = 250_000
 END = 10
 _SLOTS = 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)

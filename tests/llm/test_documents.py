@@ -126,7 +126,7 @@ def test_scores_equal_add_one_frequencies_with_and_without_rare_words(docs, odd_
     tokens = {i: (t or "").encode().lower().split() + [b"\n"] for i, t in rows}
     counts = Counter(w for i, t in rows for w in tokens[i] if i is None or zlib.crc32(str(i).encode()) % 7 != 2)
     total = sum(counts.values()) + len(counts) + 1
-    for frequent in (2_000_000, 10):
+    for frequent in (250_000, 10):
         monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent)
         for r in language_model.score_documents(docs(rows)).collect():
             own = tokens[r.doc_id]
