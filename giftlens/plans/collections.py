@@ -282,22 +282,31 @@ def unlisted_collections(spark: SparkSession, root: str) -> DataFrame:
     return unlisted_mart(s.nft_events, s.gift_collections)
 
 
-def current_owner_frame(events, collections, clean=False) -> DataFrame:
-    """Per token: latest event time, owner after it, number of events."""
-    rows = clean_scoped(events, collections, clean)
+OWNER_CHANGES = (
+    "collection_address string, nft_id string, last struct<block_time: timestamp_ntz, owner_address: string>, events bigint"
+)
+
+
+def owner_changes(events: DataFrame) -> DataFrame:
+    """Per token, the latest time and owner among distinct ``events`` of any type, and their number."""
     latest = F.max(F.struct("block_time", "owner_address"))
-    per = rows.groupBy("collection_address", "nft_id").agg(latest.alias("_last"), F.count(F.lit(1)).alias("events"))
+    return events.groupBy("collection_address", "nft_id").agg(latest.alias("last"), F.count(F.lit(1)).alias("events"))
+
+
+def owners_from_changes(changes: DataFrame) -> DataFrame:
+    """Current owner of every token from the ``owner_changes`` of separate sets of events."""
+    per = changes.groupBy("collection_address", "nft_id").agg(F.max("last").alias("last"), F.sum("events").alias("events"))
     return per.select(
         "collection_address",
         "nft_id",
-        F.col("_last.owner_address").alias("owner_address"),
-        F.col("_last.block_time").alias("last_event_time"),
+        F.col("last.owner_address").alias("owner_address"),
+        F.col("last.block_time").alias("last_event_time"),
         "events",
     )
 
 
 def concentration_current_mart(events, collections, clean=False) -> DataFrame:
-    owners = current_owner_frame(events, collections, clean).where(F.col("owner_address").isNotNull())
+    owners = owners_from_changes(owner_changes(clean_scoped(events, collections, clean))).where(F.col("owner_address").isNotNull())
     held = owners.groupBy("owner_address").agg(F.count(F.lit(1)).alias("tokens"))
     names = {n: f"Top {n}" for n in SEGMENT_CUTS}
     return segments_from_histogram(value_histogram(held, "tokens"), names, "All Wallets")

@@ -16,43 +16,33 @@ Layout below a state folder:
     wallet_days/       per (wallet, day) buy/sell counts, partitioned by day
     wallet_collections/ per (wallet, day, collection) purchases, partitioned by day
     leaderboard/       the wallet leaderboard after each run, partitioned by cutoff
+    owners/            per (batch, token) latest owner and number of new events
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from giftlens import config as C
 from giftlens.functions.columns import count_if, date_lit, days_before, ts_lit
 from giftlens.operators.holdings import buy_sell_rows
-from giftlens.operators.scope import distinct_events, in_scope, of_type
+from giftlens.operators.scope import VALID_TYPES, distinct_events, in_scope, of_type
+from giftlens.plans.collections import OWNER_CHANGES, owner_changes, owners_from_changes
 from giftlens.plans.daily import daily_activity, overview_windows
 from giftlens.plans.jobs import read_wallet_days
 from giftlens.plans.wallets import leaderboard_from_totals, wallet_daily_activity_frame
 from giftlens.session import new_run_dir
 from giftlens.sources import ingest
-from giftlens.sources.tables import Sources
-from giftlens.sources.upsert import read_upserted, upsert
-
-
-def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The parquet table at ``path``, or None when nothing has been written there yet."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    try:
-        return reader.parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+from giftlens.sources.tables import Sources, read_or_none
+from giftlens.sources.upsert import CHANGE, write_change
 
 
 def last_cutoff(spark: SparkSession, state: str) -> dt.datetime | None:
     """The cut-off of the last finished run, or None before the first."""
-    progress = _read_or_none(spark, f"{state}/progress", "cutoff timestamp_ntz")
+    progress = read_or_none(spark, f"{state}/progress", "cutoff timestamp_ntz")
     if progress is None:
         return None
     return progress.agg(F.max("cutoff")).first()[0]
@@ -72,23 +62,25 @@ def batch_cutoffs(raw: DataFrame, batches: int) -> list[dt.datetime]:
     return [lo + step * (i + 1) for i in range(batches - 1)] + [hi]
 
 
-def merge_batch(spark: SparkSession, raw: DataFrame, state: str, cutoff: dt.datetime) -> list[dt.date]:
+def merge_batch(
+    spark: SparkSession, raw: DataFrame, state: str, cutoff: dt.datetime, types: tuple[str, ...] | None = VALID_TYPES
+) -> list[dt.date]:
     """Add feed rows up to ``cutoff`` (after the progress marker) to ``state``/events.
 
     A batch writes folders of its own and never those of earlier batches, so a run that
     stops midway loses nothing, and a small batch writes little. Readers merge the
-    batches (``clean_table``). Returns the event days the batch touched. Does not advance
-    the marker.
+    batches (``clean_table``). Events of other ``types`` are quarantined (None: of no type).
+    Returns the event days the batch touched. Does not advance the marker.
     """
     after = last_cutoff(spark, state)
     batch = raw.where(F.col("ingested_at") <= ts_lit(cutoff))
     if after is not None:
         batch = batch.where(F.col("ingested_at") > ts_lit(after))
-    quarantined = ingest.quarantine_events(batch).withColumn("batch", F.lit(cutoff.isoformat()))
+    quarantined = ingest.quarantine_events(batch, types).withColumn("batch", F.lit(cutoff.isoformat()))
     quarantined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(
         f"{state}/quarantine"
     )
-    fresh = ingest.clean_events(batch)
+    fresh = ingest.clean_events(batch, types)
     # The days of one batch are bounded by the calendar: a short list.
     days = [r[0] for r in fresh.select("block_day").distinct().collect()]
     (
@@ -105,7 +97,7 @@ def merge_batch(spark: SparkSession, raw: DataFrame, state: str, cutoff: dt.date
 
 def clean_table(spark: SparkSession, state: str, days: list | None = None) -> DataFrame:
     """Clean events of all batches, each event once; only those of ``days`` if given."""
-    rows = _read_or_none(spark, f"{state}/events", ingest.CLEAN_EVENTS)
+    rows = read_or_none(spark, f"{state}/events", ingest.CLEAN_EVENTS)
     if rows is None:
         rows = spark.createDataFrame([], ingest.CLEAN_EVENTS)
     if days is not None:
@@ -114,14 +106,16 @@ def clean_table(spark: SparkSession, state: str, days: list | None = None) -> Da
     return merged.select(*ingest.CLEAN_EVENT_COLUMNS)
 
 
-def run_batches(spark: SparkSession, source_root: str, state: str, batches: int, refresh) -> None:
+def run_batches(
+    spark: SparkSession, source_root: str, state: str, batches: int, refresh, types: tuple[str, ...] | None = VALID_TYPES
+) -> None:
     """Consume the feed in ``batches`` runs; ``refresh(days, cutoff)`` updates marts per run."""
     raw = Sources(spark, source_root).nft_events
     done = last_cutoff(spark, state)
     for cutoff in batch_cutoffs(raw, batches):
         if done is not None and cutoff <= done:
             continue
-        days = merge_batch(spark, raw, state, cutoff)
+        days = merge_batch(spark, raw, state, cutoff, types)
         refresh(days, cutoff)
         mark_done(spark, state, cutoff)
 
@@ -274,60 +268,37 @@ def wallet_totals_incremental(
 
 # --- current token owners ----------------------------------------------------------
 
-TOKEN = ["collection_address", "nft_id"]
-
-
-def refresh_token_days(spark, state: str, collections: DataFrame, days: list) -> None:
-    """Per (token, day) partial: latest (time, owner) of the day and the day's events."""
-    if not days:
-        return
-    events = in_scope(clean_table(spark, state, days), collections)
-    partial = events.groupBy(*TOKEN, F.col("block_day").alias("day")).agg(
-        F.max(F.struct("block_time", "owner_address")).alias("last"), F.count(F.lit(1)).alias("events")
-    )
-    ingest.write_by_day(partial, f"{state}/token_days", "day")
-
 
-def replace_by_key(keys: list[str]):
-    """Upsert reduction where new rows replace stored rows of the same key."""
-
-    def reduce(updates: DataFrame, stored: DataFrame | None) -> DataFrame:
-        if stored is None:
-            return updates
-        return updates.unionByName(stored.join(updates.select(*keys), keys, "left_anti"))
+def append_owner_changes(spark, state: str, collections: DataFrame, days: list, cutoff: dt.datetime) -> None:
+    """Store what the events that this batch brought first change about their tokens' owners."""
+    events = clean_table(spark, state, days)
+    after = last_cutoff(spark, state)
+    if after is not None:
+        events = events.where(F.col("ingested_at") > ts_lit(after))
+    write_change(owner_changes(in_scope(events, collections)), f"{state}/owners", cutoff.isoformat())
 
-    return reduce
 
+def read_owners(spark: SparkSession, state: str) -> DataFrame:
+    """Current owner of every token, merged from the changes of all finished batches.
 
-def upsert_owners(spark, state: str, days: list) -> None:
-    if not days:
-        return
-    token_days = spark.read.parquet(f"{state}/token_days")
-    affected = token_days.where(F.col("day").isin(days)).select(*TOKEN).distinct()
-    per_token = (
-        token_days.join(affected, TOKEN, "left_semi")
-        .groupBy(*TOKEN)
-        .agg(F.max("last").alias("last"), F.sum("events").cast("bigint").alias("events"))
-        .select(
-            *TOKEN,
-            F.col("last.owner_address").alias("owner_address"),
-            F.col("last.block_time").alias("last_event_time"),
-            "events",
-        )
-    )
-    upsert(spark, f"{state}/owners", per_token, TOKEN, replace_by_key(TOKEN))
+    A batch that stopped midway may start again with another cut-off, so its first
+    attempt must not count.
+    """
+    schema = f"{OWNER_CHANGES}, {CHANGE} string"
+    changes = read_or_none(spark, f"{state}/owners", schema)
+    if changes is None:
+        return owners_from_changes(spark.createDataFrame([], schema))
+    done = spark.read.schema("cutoff timestamp_ntz").parquet(f"{state}/progress")
+    return owners_from_changes(changes.join(done, F.col(CHANGE).cast("timestamp_ntz") == F.col("cutoff"), "left_semi"))
 
 
-def token_current_owner(spark: SparkSession, root: str, batches: int = 3) -> DataFrame:
+def token_current_owner(spark: SparkSession, root: str, batches: int = 3, state: str | None = None) -> DataFrame:
     """Current owner of every in-scope token, upserted by token as event batches arrive."""
-    state = new_run_dir(spark, "token_current_owner")
+    state = state or new_run_dir(spark, "token_current_owner")
     collections = Sources(spark, root).gift_collections
 
     def refresh(days, cutoff):
-        refresh_token_days(spark, state, collections, days)
-        upsert_owners(spark, state, days)
+        append_owner_changes(spark, state, collections, days, cutoff)
 
-    run_batches(spark, root, state, batches, refresh)
-    return read_upserted(spark, f"{state}/owners").select(
-        "collection_address", "nft_id", "owner_address", "last_event_time", "events"
-    )
+    run_batches(spark, root, state, batches, refresh, types=None)
+    return read_owners(spark, state)

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftlens import config as C
-from giftlens.functions.columns import coin, days_before
+from giftlens.functions.columns import coin, days_before, ts_lit
 from giftlens.operators.scope import scoped_sales
 from giftlens.session import new_run_dir
-from giftlens.sources.upsert import read_upserted, upsert
-from giftlens.sources.tables import Sources
+from giftlens.sources.schemas import SCHEMAS
+from giftlens.sources.tables import Sources, read_or_none
+from giftlens.sources.upsert import write_change
 
 ATTRIBUTES_SCHEMA = "struct<attributes: array<struct<trait_type: string, value: string, rarity_per_mille: bigint>>>"
 SNAPSHOT_COLUMNS = ["nft_id", "collection_address", "item_index", "name", "content_json", "updated_at"]
@@ -33,30 +34,15 @@ def nft_latest_metadata(spark: SparkSession, root: str) -> DataFrame:
     return maintain_latest(spark, Sources(spark, root).nft_metadata, path)
 
 
-def merge_snapshots(snapshots: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """New current rows from stored current rows and a batch of snapshots.
-
-    Only snapshots newer than a token's stored one count, so applying the same
-    batch twice changes nothing; ``versions`` grows by the new distinct times.
-    """
-    fresh = snapshots.select(*SNAPSHOT_COLUMNS)
-    if stored is not None:
-        known = stored.select("nft_id", F.col("updated_at").alias("_known"))
-        fresh = fresh.join(known, "nft_id", "left").where(
-            F.col("_known").isNull() | (F.col("updated_at") > F.col("_known"))
-        ).drop("_known")
-    batch = latest_metadata(fresh)
-    if stored is None:
-        return batch
-    both = stored.select(*SNAPSHOT_COLUMNS, "versions").unionByName(batch)
-    newest = F.max(F.struct("updated_at", *[c for c in SNAPSHOT_COLUMNS if c not in ("nft_id", "updated_at")]))
-    per = both.groupBy("nft_id").agg(newest.alias("_s"), F.sum("versions").cast("bigint").alias("versions"))
-    return per.select("nft_id", *[F.col(f"_s.{c}").alias(c) for c in SNAPSHOT_COLUMNS[1:]], "versions")
+def upsert_latest(path: str, snapshots: DataFrame, change: str) -> None:
+    """Add the batch ``change`` of snapshots, in any order of time, to the table at ``path``."""
+    write_change(snapshots.select(*SNAPSHOT_COLUMNS), path, change)
 
 
-def upsert_latest(spark: SparkSession, path: str, snapshots: DataFrame, buckets: int = 64) -> None:
-    """Upsert a batch of snapshots into the current-metadata table at ``path``."""
-    upsert(spark, path, snapshots, ["nft_id"], merge_snapshots, buckets)
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """Current row of every token in the table at ``path``; a snapshot stored twice is one version."""
+    stored = read_or_none(spark, path, SCHEMAS["nft_metadata"])
+    return latest_metadata(spark.createDataFrame([], SCHEMAS["nft_metadata"]) if stored is None else stored)
 
 
 def maintain_latest(spark: SparkSession, snapshots: DataFrame, path: str, batches: int = 3) -> DataFrame:
@@ -64,15 +50,14 @@ def maintain_latest(spark: SparkSession, snapshots: DataFrame, path: str, batche
     lo, hi = snapshots.agg(F.min("updated_at"), F.max("updated_at")).first()
     if lo is not None:
         step = (hi - lo) / batches
-        cuts = [lo + step * (i + 1) for i in range(batches - 1)] + [hi]
         previous = None
-        for cut in cuts:
-            part = snapshots.where(F.col("updated_at") <= F.lit(cut).cast("timestamp_ntz"))
+        for cut in [*(lo + step * (i + 1) for i in range(batches - 1)), hi]:
+            part = snapshots.where(F.col("updated_at") <= ts_lit(cut))
             if previous is not None:
-                part = part.where(F.col("updated_at") > F.lit(previous).cast("timestamp_ntz"))
-            upsert_latest(spark, path, part)
+                part = part.where(F.col("updated_at") > ts_lit(previous))
+            upsert_latest(path, part, cut.isoformat())
             previous = cut
-    return read_upserted(spark, path).select(*SNAPSHOT_COLUMNS, "versions")
+    return read_latest(spark, path)
 
 
 def parse_traits(latest: DataFrame) -> tuple[DataFrame, DataFrame]:

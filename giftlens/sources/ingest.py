@@ -35,23 +35,24 @@ CLEAN_MESSAGE_COLUMNS = ["msg_hash", "tx_hash", "source", "destination", "create
 CLEAN_MESSAGES = StructType(list(MESSAGES.fields) + [StructField("created_day", DateType(), True)])
 
 
-def event_problem(required: tuple[str, ...] = ("tx_hash", "block_time", "collection_address", "nft_id")) -> Column:
-    """Why a raw event row is invalid, or null when it is valid."""
-    expr = F.when(F.col("type").isNull() | ~F.col("type").isin(*VALID_TYPES), F.lit("invalid type"))
-    for name in required:
+def event_problem(types: tuple[str, ...] | None = VALID_TYPES) -> Column:
+    """Why a raw event row is invalid, or null when it is valid; ``types`` None allows any type."""
+    allowed = F.lit(True) if types is None else F.coalesce(F.col("type").isin(*types), F.lit(False))
+    expr = F.when(~allowed, F.lit("invalid type"))
+    for name in ("tx_hash", "block_time", "collection_address", "nft_id"):
         expr = expr.when(F.col(name).isNull(), F.lit(f"missing {name}"))
     return expr
 
 
-def split_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_events(raw: DataFrame, types: tuple[str, ...] | None = VALID_TYPES) -> tuple[DataFrame, DataFrame]:
     """(valid rows, quarantined rows with ``reason``)."""
-    tagged = raw.withColumn("reason", event_problem())
+    tagged = raw.withColumn("reason", event_problem(types))
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
-def clean_events(raw: DataFrame) -> DataFrame:
+def clean_events(raw: DataFrame, types: tuple[str, ...] | None = VALID_TYPES) -> DataFrame:
     """Valid events, one row per event with its earliest ingestion, plus ``block_day``."""
-    valid, _ = split_events(raw)
+    valid, _ = split_events(raw, types)
     return distinct_events(valid).withColumn("block_day", F.to_date("block_time")).select(*CLEAN_EVENT_COLUMNS)
 
 
@@ -79,8 +80,8 @@ def write_by_day(df: DataFrame, path: str, day_col: str) -> None:
     )
 
 
-def quarantine_events(raw: DataFrame) -> DataFrame:
-    _, bad = split_events(raw)
+def quarantine_events(raw: DataFrame, types: tuple[str, ...] | None = VALID_TYPES) -> DataFrame:
+    _, bad = split_events(raw, types)
     return bad.withColumn("ingest_day", F.to_date("ingested_at"))
 
 

@@ -1,79 +1,25 @@
-"""Upsert of keyed rows into a table partitioned by a hash bucket of the key.
+"""Tables kept current by key, without rewriting what they hold.
 
-Parquet files cannot be updated in place, so a table that is maintained by key
-is split into a fixed number of hash buckets (one folder each). An upsert
-rewrites only the buckets its keys fall into: the stored rows of those buckets
-are merged with the new rows by a caller-supplied reduction, the result is
-checkpointed (it was read from the folders it replaces), and the buckets are
-overwritten with dynamic partition overwrite. Re-running an upsert with the
-same input gives the same table when the reduction is idempotent.
+Parquet files cannot be updated in place. Each batch of changes is therefore written to a
+folder of its own, named after the batch, and readers merge the batches by key. A batch
+writes as much as it holds, however large the table is; one that stopped midway and runs
+again replaces its own folder only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from giftlens.session import materialize
-
-BUCKET = "bucket"
-
-
-def bucket_of(keys: list[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-
+CHANGE = "change"
 
-def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The table at ``path``, or None when nothing has been written there yet."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    try:
-        return reader.parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
 
-
-def upsert(
-    spark: SparkSession,
-    path: str,
-    updates: DataFrame,
-    keys: list[str],
-    reduce: Callable[[DataFrame, DataFrame | None], DataFrame],
-    buckets: int = 64,
-) -> None:
-    """Merge ``updates`` into the bucketed table at ``path``.
-
-    ``reduce(updates, stored)`` returns the new rows of every key present in
-    either input; ``stored`` holds the current rows of the touched buckets (or
-    None on the first write).
-    """
-    # The updates are used twice (touched buckets, then the merge): materialise
-    # them once rather than computing their plan again.
-    tagged = materialize(updates.withColumn(BUCKET, bucket_of(keys, buckets)))
-    # At most ``buckets`` small integers.
-    touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    existing = read_table(spark, path)
-    stored = None
-    if existing is not None:
-        stored = existing.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-    merged = reduce(tagged.drop(BUCKET), stored).withColumn(BUCKET, bucket_of(keys, buckets))
-    merged = materialize(merged)
-    # Group rows by bucket before writing so each bucket gets few files rather
-    # than one per shuffle partition; adaptive execution splits a large bucket.
+def write_change(rows: DataFrame, path: str, change: str) -> None:
+    """Store ``rows`` as the batch ``change`` of the table at ``path``."""
     (
-        merged.hint("rebalance", BUCKET)
+        rows.withColumn(CHANGE, F.lit(change))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
+        .partitionBy(CHANGE)
         .parquet(path)
     )
-
-
-def read_upserted(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)

@@ -5,10 +5,14 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from giftlens.operators.scope import clean_scoped
 from giftlens.plans import incremental as inc
+from giftlens.plans import metadata
+from giftlens.plans.collections import owner_changes, owners_from_changes
 from giftlens.plans.reference_sql import statement
 from giftlens.session import new_run_dir
 from giftlens.sources import ingest
+from giftlens.sources.schemas import NFT_EVENTS, NFT_METADATA
 from giftlens.sources.tables import Sources
 from tests.compare import assert_same
 from tests.conftest import data_root
@@ -50,33 +54,46 @@ def test_restart_after_stop_gives_same_table(spark):
     assert got.where(F.col("block_day").isNull()).count() == 0
 
 
-def test_upsert_applied_twice_changes_nothing(spark):
-    from giftlens.sources.upsert import read_upserted, upsert
-
-    path = f"{new_run_dir(spark, 'upsert_twice')}/t"
-    reduce = inc.replace_by_key(["k"])
-    first = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int")
-    upsert(spark, path, first, ["k"], reduce, buckets=4)
-    second = spark.createDataFrame([("b", 20), ("c", 30)], "k string, v int")
-    upsert(spark, path, second, ["k"], reduce, buckets=4)
-    upsert(spark, path, second, ["k"], reduce, buckets=4)
-    got = sorted(read_upserted(spark, path).collect(), key=lambda r: (r.k is not None, r.k or ""))
-    assert [(r.k, r.v) for r in got] == [(None, 3), ("a", 1), ("b", 20), ("c", 30)]
-
-
-def test_metadata_upsert_repeated_batch_keeps_versions(spark):
-    from giftlens.plans import metadata
-    from giftlens.sources.upsert import read_upserted
-
-    path = f"{new_run_dir(spark, 'metadata_twice')}/t"
-    schema = "nft_id string, collection_address string, item_index bigint, name string, content_json string, updated_at timestamp_ntz"
-    early = spark.createDataFrame([("n1", "c", 1, " One ", None, dt.datetime(2024, 1, 1))], schema)
-    late = spark.createDataFrame([("n1", "c", 1, "one", "{bad", dt.datetime(2024, 2, 1))], schema)
-    metadata.upsert_latest(spark, path, early, buckets=4)
-    metadata.upsert_latest(spark, path, late, buckets=4)
-    metadata.upsert_latest(spark, path, late, buckets=4)
-    (row,) = read_upserted(spark, path).collect()
+def test_owners_after_every_batch_and_after_a_stop(spark, odd, tmp_path):
+    state = str(tmp_path / "state")
+    sources = Sources(spark, odd)
+    raw, listed = sources.nft_events, sources.gift_collections
+    for number, cutoff in enumerate(inc.batch_cutoffs(raw, 3)):
+        if number == 1:  # an attempt with an earlier cut-off that never finished
+            early = cutoff - dt.timedelta(days=9)
+            inc.append_owner_changes(spark, state, listed, inc.merge_batch(spark, raw, state, early, None), early)
+        days = inc.merge_batch(spark, raw, state, cutoff, None)
+        inc.append_owner_changes(spark, state, listed, days, cutoff)
+        inc.mark_done(spark, state, cutoff)
+        so_far = clean_scoped(raw.where(F.col("ingested_at") <= F.lit(cutoff).cast("timestamp_ntz")), listed)
+        want = owners_from_changes(owner_changes(so_far.where("block_time is not null and nft_id is not null and tx_hash is not null")))
+        assert want.count() > 0
+        assert sorted(map(str, inc.read_owners(spark, state).collect())) == sorted(map(str, want.collect()))
+
+
+def test_owners_count_events_of_any_type(spark, tmp_path):
+    day = dt.datetime(2025, 9, 1)
+    rows = [("t1", "mint", day, "c", "n", "A", None, None, day), ("t2", "burn", day + dt.timedelta(hours=1), "c", "n", "B", "A", None, day)]
+    spark.createDataFrame(rows, NFT_EVENTS).write.parquet(str(tmp_path / "nft_events.parquet"))
+    listed = spark.createDataFrame([("c", None, None)], "col_address string, name string, added_at timestamp_ntz")
+    listed.write.parquet(str(tmp_path / "gift_collections.parquet"))
+    (row,) = inc.token_current_owner(spark, str(tmp_path)).collect()
+    assert (row.owner_address, row.events) == ("B", 2)
+
+
+def test_metadata_batches_in_any_order_and_repeated(spark, tmp_path):
+    path = str(tmp_path / "current")
+    early = spark.createDataFrame([("n1", "c", 1, " One ", None, dt.datetime(2024, 1, 1))], NFT_METADATA)
+    late = spark.createDataFrame([("n1", "c", 1, "one", "{bad", dt.datetime(2024, 2, 1))], NFT_METADATA)
+    metadata.upsert_latest(path, late, "b")
+    first = {f: f.stat().st_mtime_ns for f in (tmp_path / "current").rglob("*.parquet")}
+    metadata.upsert_latest(path, early, "a")
+    metadata.upsert_latest(path, early, "a")
+    metadata.upsert_latest(path, early, "again")
+    (row,) = metadata.read_latest(spark, path).collect()
     assert (row.name, row.content_json, row.versions) == ("one", "{bad", 2)
+    # A batch writes nothing but its own folder.
+    assert first.items() <= {f: f.stat().st_mtime_ns for f in (tmp_path / "current").rglob("*.parquet")}.items()
 
 
 def test_a_stopped_run_resumes_without_losing_events(spark, sf001, tmp_path, monkeypatch):
