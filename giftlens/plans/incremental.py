@@ -27,8 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from giftlens import config as C
-from giftlens.functions.columns import count_if, date_lit, days_before, ts_lit
-from giftlens.operators.holdings import buy_sell_rows
+from giftlens.functions.columns import date_lit, days_before, ts_lit
 from giftlens.operators.scope import VALID_TYPES, distinct_events, in_scope, of_type
 from giftlens.plans.collections import OWNER_CHANGES, owner_changes, owners_from_changes
 from giftlens.plans.daily import daily_activity, overview_windows
