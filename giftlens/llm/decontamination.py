@@ -77,10 +77,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW_W
     covered = F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(earlier), F.lit(0))))
     hit = found.select("x", "c", "start", "end").distinct().withColumn("covered", covered).groupBy("x", "c").agg(F.sum("covered").alias("n_hit"))
     items = found.groupBy("x", "c").agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
+    # Stored first, so that the join can broadcast them or split a text that many documents share.
+    marked = materialize(hit.join(items, ["x", "c"]))
     none = F.array().cast("array<string>")
     return (
         docs.select("doc_id", *_text_key(), F.size(normalised_words(F.col("text"))).cast("long").alias("n_words"))
-        .join(hit.join(items, ["x", "c"]), ["x", "c"], "left")
+        .join(marked, ["x", "c"], "left")
         .withColumn("items", F.coalesce("items", none))
         .select(
             "doc_id",
