@@ -9,6 +9,7 @@ edit distance verifies the pairs so found.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -82,9 +83,12 @@ def _segments(length: int) -> list[tuple[int, int]]:
     return found
 
 
-def segment_keys(line: str) -> tuple[list[int], list[int]]:
-    """Keys of the line's own segments, and keys at which it looks for those of other lines."""
-    raw, length = line.encode("utf-32-le", "surrogatepass"), len(line)
+@lru_cache(4096)
+def _places(length: int) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
+    """(start, end, seed) of a line's own segments, and of the places where those of other lines can stand.
+
+    Places are in bytes of UTF-32; the seed tells segments of other lengths or numbers apart.
+    """
     own, sought = [], []
     for other in range(max(LEAST_CHARS, length - EDITS), length + 1):
         shift = length - other
@@ -92,24 +96,44 @@ def segment_keys(line: str) -> tuple[list[int], list[int]]:
             first = max(0, start - i, start + shift - (EDITS - i))
             last = min(length - size, start + i, start + shift + (EDITS - i))
             for place in range(first, last + 1):
-                key = xxhash.xxh3_64_intdigest(raw[4 * place : 4 * (place + size)], other * (EDITS + 1) + i)
-                (own if not shift and place == start else sought).append(key)
+                found = (4 * place, 4 * (place + size), other * (EDITS + 1) + i)
+                (own if not shift and place == start else sought).append(found)
     return own, sought
 
 
-def line_id(line: str) -> int:
-    """64-bit id of a line: 40 bits of letter pairs and 24 of a hash.
+def segment_keys(line: bytes) -> tuple[list[int], list[int]]:
+    """Keys of the own segments of a line in UTF-32, and keys at which it looks for those of other lines."""
+    own, sought = _places(len(line) // 4)
+    key = xxhash.xxh3_64_intdigest
+    return [key(line[start:end], seed) for start, end, seed in own], [key(line[start:end], seed) for start, end, seed in sought]
+
+
+def long_lines(text: str | None) -> Iterator[tuple[int, int, bytes]]:
+    """(number, id, UTF-32 bytes) of every line of ``text`` that is long enough.
 
-    A pair bit tells whether the letter pairs that fall on it occur an odd number of times.
-    One edit changes four bits at most, so lines whose ids differ in more than
-    ``PAIR_BITS_CHANGED`` of them are not within ``EDITS`` edits.
+    An id is 40 bits of letter pairs and 24 of a hash. A pair bit tells whether the letter
+    pairs that fall on it occur an odd number of times. One edit changes four bits at most,
+    so lines whose ids differ in more than ``PAIR_BITS_CHANGED`` of them are not within
+    ``EDITS`` edits.
     """
-    raw = line.encode("utf-32-le", "surrogatepass")
+    raw = (text or "").encode("utf-32-le", "surrogatepass")
     codes = np.frombuffer(raw, np.uint32)
-    pairs = (codes[:-1] * np.uint32(0x9E3779B1) + codes[1:] * np.uint32(0x85EBCA77)).astype(np.int64) * 40 >> 32
-    odd = np.bincount(pairs, minlength=40) & 1
-    value = int(odd @ _POWERS) << 24 | xxhash.xxh3_64_intdigest(raw) & 0xFFFFFF
-    return value - (value >> 63 << 64)
+    ends = np.append(np.flatnonzero(codes == 10), len(codes))
+    starts = np.insert(ends[:-1] + 1, 0, 0)
+    numbers = np.flatnonzero(ends - starts >= LEAST_CHARS)
+    if not len(numbers):
+        return
+    starts, ends = starts[numbers], ends[numbers]
+    pairs = codes * np.uint32(0x9E3779B1)
+    pairs[:-1] += codes[1:] * np.uint32(0x85EBCA77)
+    pairs >>= 16
+    pairs *= 40
+    pairs >>= 16
+    # The last pair of a line is the one before its end; the parts between lines are passed over.
+    odd = np.bitwise_xor.reduceat(_POWERS.take(pairs), np.column_stack([starts, ends - 1]).ravel())[::2] << 24
+    for number, pair_bits, start, end in zip(numbers.tolist(), odd.tolist(), (4 * starts).tolist(), (4 * ends).tolist()):
+        line = raw[start:end]
+        yield number, pair_bits | xxhash.xxh3_64_intdigest(line) & 0xFFFFFF, line
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
@@ -119,11 +143,10 @@ def _occurrences(docs: DataFrame) -> DataFrame:
         for batch in batches:
             row, number, value = [], [], []
             for i, text in enumerate(batch.column(2).to_pylist()):
-                for n, line in enumerate((text or "").split("\n")):
-                    if len(line) >= LEAST_CHARS:
-                        row.append(i)
-                        number.append(n)
-                        value.append(line_id(line))
+                for n, line, _ in long_lines(text):
+                    row.append(i)
+                    number.append(n)
+                    value.append(line)
             taken = batch.take(pa.array(row, pa.int32()))
             yield pa.RecordBatch.from_arrays(
                 [taken.column(0), taken.column(1), pa.array(number, pa.int32()), pa.array(value, pa.int64())],
@@ -142,8 +165,8 @@ def _keys(docs: DataFrame) -> DataFrame:
         for batch in batches:
             found, lines, counts = [], [], []
             for text in batch.column(0).to_pylist():
-                for line in (text or "").split("\n"):
-                    if len(line) < LEAST_CHARS or (value := line_id(line)) in seen:
+                for _, value, line in long_lines(text):
+                    if value in seen:
                         continue
                     if len(seen) >= REMEMBERED:
                         seen.clear()
@@ -188,9 +211,10 @@ def similar_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
             found = {}
             for text, own in zip(rows.text, rows.places):
                 lines = (text or "").split("\n")
-                for place in own:
-                    if place["line_no"] < len(lines) and line_id(lines[place["line_no"]]) == place["line"]:
-                        found[place["line"]] = lines[place["line_no"]]
+                for number, value in ((place["line_no"], place["line"]) for place in own):
+                    # Other texts may have the same doc_id.
+                    if number < len(lines) and [value] == [v for _, v, _ in long_lines(lines[number])]:
+                        found[value] = lines[number]
             yield pd.DataFrame({"line": pd.Series(found.keys(), dtype="int64"), "text": pd.Series(found.values(), dtype="object")})
 
     known = materialize(

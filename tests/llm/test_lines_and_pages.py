@@ -35,9 +35,21 @@ def test_lines_within_two_edits_share_a_segment_key():
             place = pick.randrange(len(b))
             b[place : place + pick.randint(0, 1)] = pick.choice(["", "x", "y"])
         a, b = sorted((a, "".join(b)), key=len)
+        a, b = a.encode("utf-32-le"), b.encode("utf-32-le")
         assert set(lines.segment_keys(a)[0]) & set(sum(lines.segment_keys(b), []))
 
 
+def test_ids_of_lines_within_two_edits_differ_little():
+    a = "The same sentence, é, 漢字 and 😀, with enough letters."
+    texts = f"short\n{a}\n\n{a[:9]}{a[10:]}\n{a[:20]}xy{a[22:]}\n{a}"
+    found = list(lines.long_lines(texts))
+    assert [(n, raw.decode("utf-32-le")) for n, _, raw in found] == [(n, t) for n, t in enumerate(texts.split("\n")) if len(t) >= 40]
+    ids = [value & (1 << 64) - 1 for _, value, _ in found]
+    assert ids[0] == ids[-1] and len(set(ids)) == 3
+    assert all(0 < ((ids[0] ^ other) >> 24).bit_count() <= lines.PAIR_BITS_CHANGED for other in ids[1:3])
+    assert not list(lines.long_lines(None)) and not list(lines.long_lines("\n"))
+
+
 def test_copies_and_near_copies_stay_in_their_first_place(docs, odd_rows):
     near = PROSE.replace("lazy", "lazi")
     rows = [(3, f"{PROSE}\nown"), (1, f"short\n{near}"), (2, f"{near}\nshort"), (5, PROSE), (6, None), (7, "")]
