@@ -147,9 +147,9 @@ def _occurrences(docs: DataFrame) -> DataFrame:
                     row.append(i)
                     number.append(n)
                     value.append(line)
-            taken = batch.take(pa.array(row, pa.int32()))
+            rows = pa.array(row, pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [taken.column(0), taken.column(1), pa.array(number, pa.int32()), pa.array(value, pa.int64())],
+                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(number, pa.int32()), pa.array(value, pa.int64())],
                 ["doc_id", "text_hash", "line_no", "line"],
             )
 
