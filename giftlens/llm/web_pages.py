@@ -89,7 +89,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             labels = " ".join(m.strip("\"'") for m in _LABELS.findall(match[3]))
             drop = name in DROPPED or (name == "header" and not inside) or (
                 name not in ("html", "body", "article", "main") and bool(_BOILERPLATE.search(labels))
-            ) or (name == "article" and inside)
+            ) or (name == "article" and any(tag.startswith("article") for tag, _ in stack))
             if name in ("article", "main"):
                 articles += 1
                 name = f"{name}#{articles}"

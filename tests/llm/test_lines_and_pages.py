@@ -72,5 +72,6 @@ def test_main_text_leaves_out_all_but_the_article(spark):
     want = f"A & B\n\n{PROSE}. Next line.\n\n{PROSE}, twice."
     assert web_pages.main_text(PAGE) == want
     assert web_pages.main_text(PAGE.replace("article", "div")) == want
+    assert web_pages.main_text(PAGE.replace("<article>", "<main><article>").replace("</article>", "</article></main>")) == want
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (3, "u", ""), (4, "u", "<p"), (4, "u", "<a" * 5000)], "page_id long, url string, html string")
     assert sorted((r.page_id, r.n_chars) for r in web_pages.extract_main_text(pages).collect())[:3] == [(1, len(want)), (2, 0), (3, 0)]
