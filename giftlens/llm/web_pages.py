@@ -24,8 +24,9 @@ _BOILERPLATE = re.compile(
     r"popup|modal|contentinfo|complementary|search|login|pagination)(?:$|[\s_-])",
     re.I,
 )
+_THREAD = re.compile(r"(?:^|[\s_-])(?:comments?|replies|disqus)(?:$|[\s_-])", re.I)
 RAW = {"script", "style", "template", "noscript", "iframe", "svg", "textarea", "title", "select", "option", "object", "math", "canvas"}
-DROPPED = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "head", "figure"} | RAW
+DROPPED = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "head"} | RAW
 VOID = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
 BLOCKS = set(
     "html body article main section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table thead tbody tfoot tr td th "
@@ -39,6 +40,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     """(path, text, characters inside links) of the blocks of ``page`` outside boilerplate."""
     found: list[tuple[tuple[str, ...], str, int]] = []
     stack: list[tuple[str, bool]] = []  # open block tags and whether they start boilerplate
+    labelled: dict[str, bool] = {}  # elements named like boilerplate, and whether they are named like a comment thread
     hidden, in_link, parts, linked, articles, at = 0, 0, [], 0, 0, 0
 
     def flush() -> None:
@@ -88,17 +90,45 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             inside = any(tag.startswith(("article", "main")) for tag, _ in stack)
             labels = " ".join(m.strip("\"'") for m in _LABELS.findall(match[3]))
             drop = name in DROPPED or (name == "header" and not inside) or (
-                name not in ("html", "body", "article", "main") and bool(_BOILERPLATE.search(labels))
-            ) or (name == "article" and any(tag.startswith("article") for tag, _ in stack))
-            if name in ("article", "main"):
+                name == "article" and any(tag.startswith("article") for tag, _ in stack)
+            )
+            named = name not in ("html", "body", "article", "main", "hr") and bool(_BOILERPLATE.search(labels))
+            if name in ("article", "main") or (named and not drop):
                 articles += 1
                 name = f"{name}#{articles}"
+            if named and not drop:
+                labelled[name] = bool(_THREAD.search(labels))
             if name != "hr":
                 stack.append((name, drop))
                 hidden += drop
     add(page[at:])
     flush()
-    return found
+    return _without_labelled(found, labelled) if labelled else found
+
+
+def _without_labelled(found: list[tuple[tuple[str, ...], str, int]], labelled: dict[str, bool]) -> list[tuple[tuple[str, ...], str, int]]:
+    """``found`` without the blocks in ``labelled`` elements, except those around the article or most of the text.
+
+    Names such as "has-sidebar" also stand on what surrounds the article. A comment thread can
+    be longer than its article, so its length doesn't count.
+    """
+    sizes: dict[tuple[str, ...], int] = defaultdict(int)
+    for path, text, linked in found:
+        for i, tag in enumerate(path):
+            if tag.startswith(("article", "main")):
+                sizes[path[: i + 1]] += len(text) - linked
+    home = max(sizes, key=lambda path: (not any(labelled.get(tag) for tag in path), sizes[path]), default=())
+    shown = set(home)
+    total, parts = 0, defaultdict(list)
+    for path, text, linked in found:
+        if path[: len(home)] == home and not any(labelled.get(tag) and tag not in shown for tag in path):
+            total += len(text) - linked
+            for tag in labelled.keys() & set(path):
+                parts[tag].append(len(text) - linked)
+    # A single block, such as a notice on an otherwise empty page, surrounds nothing.
+    shown.update(tag for tag, own in parts.items() if len(own) > 1 and 2 * sum(own) > total)
+    kept = [block for block in found if all(tag in shown for tag in block[0] if tag in labelled)]
+    return [(tuple(tag.split("#")[0] if tag in labelled else tag for tag in path), text, linked) for path, text, linked in kept]
 
 
 def main_text(page: str | None) -> str:

@@ -75,3 +75,14 @@ def test_main_text_leaves_out_all_but_the_article(spark):
     assert web_pages.main_text(PAGE.replace("<article>", "<main><article>").replace("</article>", "</article></main>")) == want
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (3, "u", ""), (4, "u", "<p"), (4, "u", "<a" * 5000)], "page_id long, url string, html string")
     assert sorted((r.page_id, r.n_chars) for r in web_pages.extract_main_text(pages).collect())[:3] == [(1, len(want)), (2, 0), (3, 0)]
+
+
+def test_layout_names_and_figures_hide_no_text():
+    want = web_pages.main_text(PAGE)
+    for tag in ("article", "div"):
+        page = PAGE.replace("<article>", f'<div class="has-sidebar"><{tag}>').replace("</article>", f'</{tag}><div class="sidebar">Ads, ads.</div></div>')
+        assert web_pages.main_text(page) == want
+    thread = f'<div class="comments">{f"<article><p>{PROSE}.</p></article>" * 9}</div><footer>'
+    assert web_pages.main_text(PAGE.replace("<footer>", thread)) == want
+    figure = "<figure><img src=x><pre>a = 1</pre><figcaption>Code, short.</figcaption></figure><script>"
+    assert web_pages.main_text(PAGE.replace("<script>", figure)) == f"{want}\n\na = 1\n\nCode, short."
