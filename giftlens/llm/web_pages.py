@@ -33,6 +33,9 @@ BLOCKS = set(
     "caption header footer nav aside form fieldset address hr figcaption figure details summary hgroup center dialog menu".split()
 )
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup", "header"}
+# Elements that hold text of their own even where it is short.
+TEXTS = {"article", "main", "p", "pre", "blockquote", "li", "dt", "dd", "td", "th", "caption", "figcaption", "summary", "address"}
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 
 
@@ -131,6 +134,27 @@ def _without_labelled(found: list[tuple[tuple[str, ...], str, int]], labelled: d
     return [(tuple(tag.split("#")[0] if tag in labelled else tag for tag in path), text, linked) for path, text, linked in kept]
 
 
+def _selected(found: list[tuple[tuple[str, ...], str, int]], fused: np.ndarray, numbers: list[int]) -> list[int]:
+    """``numbers`` of the blocks whose path carries text, and of headings and short texts next to them."""
+    paths: dict[tuple[str, ...], list[float]] = defaultdict(list)
+    for (path, _, _), value in zip(found, fused):
+        paths[path].append(value)
+    # Paths count alike, so that an article of many paragraphs has no lower threshold than a short one.
+    threshold = min(np.std([np.mean(values) for values in paths.values()]), fused.max() / 4)
+    kept = fused >= threshold
+    tags = [path[-1].split("#")[0] if path else "" for path, _, _ in found]
+    heading = [tag in HEADINGS for tag in tags]
+    short = [tag in TEXTS and 2 * linked < len(text) for tag, (_, text, linked) in zip(tags, found)]
+    for order in (range(1, len(found)), range(len(found) - 2, -1, -1)):
+        step = -1 if order.step == 1 else 1
+        for i in order:
+            # A heading belongs to what follows it.
+            kept[i] |= kept[i + step] and (short[i] or (heading[i] and step == 1))
+    if heading and heading[-1]:
+        kept[-1] = True
+    return [number for number, keep in zip(numbers, kept) if keep]
+
+
 def main_text(page: str | None) -> str:
     """Text of the article in ``page``, blocks joined by an empty line."""
     found = blocks(page or "")
@@ -154,14 +178,8 @@ def main_text(page: str | None) -> str:
         outer = [i for i, tag in enumerate(path) if tag.startswith(("article", "main"))]
         weight[path[: outer[0] + 1] if outer else path[:-1]] += value * len(text)
     home = max(weight, key=weight.get)
-    framed = any(tag.startswith(("article", "main")) for tag in home)
-    threshold = min(fused.std(), fused.max() / 4)
-    kept = [
-        text
-        for (path, text, linked), value in zip(found, fused)
-        if path[: len(home)] == home and (framed or value >= threshold or (linked == 0 and path[-1:] and path[-1][0] in "hplb"))
-    ]
-    return "\n\n".join(kept)
+    own = [i for i, (path, _, _) in enumerate(found) if path[: len(home)] == home]
+    return "\n\n".join(found[i][1] for i in _selected([found[i] for i in own], fused[own], own))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

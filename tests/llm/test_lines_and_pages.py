@@ -86,3 +86,13 @@ def test_layout_names_and_figures_hide_no_text():
     assert web_pages.main_text(PAGE.replace("<footer>", thread)) == want
     figure = "<figure><img src=x><pre>a = 1</pre><figcaption>Code, short.</figcaption></figure><script>"
     assert web_pages.main_text(PAGE.replace("<script>", figure)) == f"{want}\n\na = 1\n\nCode, short."
+
+
+def test_link_lists_and_adverts_inside_the_article_are_left_out():
+    links = "".join(f"<li><a href=/{i}>Another story {i}</a></li>" for i in range(5))
+    for more in (1, 60):
+        text = f"<p>{PROSE}, again.</p>" * more
+        table = "<h2>Sizes</h2><table><tr><td>Small<td>1</table><p>Short.</p>"
+        page = f'<body><article><h1>Title</h1>{text}<div class="x7">Buy now</div>{text}{table}<h3>More</h3><ul>{links}</ul></article>'
+        want = ["Title", *[f"{PROSE}, again."] * 2 * more, "Sizes", "Small", "1", "Short."]
+        assert web_pages.main_text(page).split("\n\n") == want
