@@ -1,9 +1,9 @@
 """Lines that repeat, word for word or with a few edits, anywhere in a corpus.
 
-Two lines within ``EDITS`` edits have at least one of ``EDITS`` + 1 segments in common. Every
-line is split into that many segments, hashed with its length, and looks for the segments
-of lines of similar length at the few places where they can stand. A banded bit-parallel
-edit distance verifies the pairs so found.
+Two lines within n edits have at least one of n + 1 segments in common. Every line is split
+into that many segments, hashed with its length, and looks for the segments of lines of
+similar length at the few places where they can stand. A banded bit-parallel edit distance
+verifies the pairs so found. Copies are found by hash, whatever their length.
 """
 
 from __future__ import annotations
@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 from giftlens.session import materialize
 
 EDITS = 2
-# Shorter lines, such as headings and one-word answers, may repeat.
-LEAST_CHARS = 40
+# Lines from this length on may differ by EDITS edits, and those from half of it on by one
+# edit. Segments of still shorter lines would be found in too many others.
+LONG = 40
+# Shorter lines, such as headings and one-word answers, may repeat in so many documents.
+SHORT_LINE_DOCUMENTS = 6
 # Lines whose segments a task remembers, to send those of frequent lines once.
 REMEMBERED = 200_000
 PAIR_BITS_CHANGED = 4 * EDITS
@@ -71,9 +74,13 @@ def same_ends_removed(a: str, b: str) -> tuple[str, str]:
     return a, b
 
 
-def _segments(length: int) -> list[tuple[int, int]]:
-    """Start and length of the segments of a line; their lengths differ by one at most."""
-    count = EDITS + 1
+def allowed_edits(length: int) -> int:
+    """Edits between a line of ``length`` characters and a similar one that is no longer."""
+    return EDITS if length >= LONG else int(length >= LONG // 2)
+
+
+def _segments(length: int, count: int) -> list[tuple[int, int]]:
+    """Start and length of ``count`` segments of a line; their lengths differ by one at most."""
     short, more = divmod(length, count)
     found, start = [], 0
     for i in range(count):
@@ -89,15 +96,22 @@ def _places(length: int) -> tuple[list[tuple[int, int, int]], list[tuple[int, in
 
     Places are in bytes of UTF-32; the seed tells segments of other lengths or numbers apart.
     """
-    own, sought = [], []
-    for other in range(max(LEAST_CHARS, length - EDITS), length + 1):
+
+    def seed(other: int, edits: int, i: int) -> int:
+        return (other * (EDITS + 1) + edits) * (EDITS + 1) + i
+
+    own, sought, edits = [], [], allowed_edits(length)
+    # Longer lines may look for more segments than lines of this length do.
+    for count in {allowed_edits(n) for n in range(length, length + EDITS + 1) if n - length <= allowed_edits(n)} - {0}:
+        own += [(4 * start, 4 * (start + size), seed(length, count, i)) for i, (start, size) in enumerate(_segments(length, count + 1))]
+    for other in range(length - edits, length + 1) if edits else ():
         shift = length - other
-        for i, (start, size) in enumerate(_segments(other)):
-            first = max(0, start - i, start + shift - (EDITS - i))
-            last = min(length - size, start + i, start + shift + (EDITS - i))
+        for i, (start, size) in enumerate(_segments(other, edits + 1)):
+            first = max(0, start - i, start + shift - (edits - i))
+            last = min(length - size, start + i, start + shift + (edits - i))
             for place in range(first, last + 1):
-                found = (4 * place, 4 * (place + size), other * (EDITS + 1) + i)
-                (own if not shift and place == start else sought).append(found)
+                if shift or place != start:
+                    sought.append((4 * place, 4 * (place + size), seed(other, edits, i)))
     return own, sought
 
 
@@ -108,19 +122,20 @@ def segment_keys(line: bytes) -> tuple[list[int], list[int]]:
     return [key(line[start:end], seed) for start, end, seed in own], [key(line[start:end], seed) for start, end, seed in sought]
 
 
-def long_lines(text: str | None) -> Iterator[tuple[int, int, bytes]]:
-    """(number, id, UTF-32 bytes) of every line of ``text`` that is long enough.
+def worded_lines(text: str | None) -> Iterator[tuple[int, int, bytes]]:
+    """(number, id, UTF-32 bytes) of every line of ``text`` with a word.
 
     An id is 40 bits of letter pairs and 24 of a hash. A pair bit tells whether the letter
     pairs that fall on it occur an odd number of times. One edit changes four bits at most,
     so lines whose ids differ in more than ``PAIR_BITS_CHANGED`` of them are not within
-    ``EDITS`` edits.
+    ``EDITS`` edits. Lines too short for edits have few pairs; their ids are hashes alone.
     """
     raw = (text or "").encode("utf-32-le", "surrogatepass")
     codes = np.frombuffer(raw, np.uint32)
     ends = np.append(np.flatnonzero(codes == 10), len(codes))
     starts = np.insert(ends[:-1] + 1, 0, 0)
-    numbers = np.flatnonzero(ends - starts >= LEAST_CHARS)
+    words = np.append(0, np.cumsum((codes != 32) & ((codes < 9) | (codes > 13))))
+    numbers = np.flatnonzero(words[ends] > words[starts])
     if not len(numbers):
         return
     starts, ends = starts[numbers], ends[numbers]
@@ -133,28 +148,43 @@ def long_lines(text: str | None) -> Iterator[tuple[int, int, bytes]]:
     odd = np.bitwise_xor.reduceat(_POWERS.take(pairs), np.column_stack([starts, ends - 1]).ravel())[::2] << 24
     for number, pair_bits, start, end in zip(numbers.tolist(), odd.tolist(), (4 * starts).tolist(), (4 * ends).tolist()):
         line = raw[start:end]
-        yield number, pair_bits | xxhash.xxh3_64_intdigest(line) & 0xFFFFFF, line
+        value = xxhash.xxh3_64_intdigest(line)
+        yield number, pair_bits | value & 0xFFFFFF if end - start >= 2 * LONG else value >> 1, line
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, line_no, line) of every line that is long enough; ``line`` is its id."""
+    """(doc_id, text_hash, line_no, line, short, again) of every line with a word; ``line`` is its id.
+
+    ``again`` tells whether the same line stands before it in its text.
+    """
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, number, value = [], [], []
+            row, number, value, short, again = [], [], [], [], []
             for i, text in enumerate(batch.column(2).to_pylist()):
-                for n, line, _ in long_lines(text):
+                met = set()
+                for n, line, raw in worded_lines(text):
                     row.append(i)
                     number.append(n)
                     value.append(line)
+                    short.append(len(raw) < 4 * LONG)
+                    again.append(line in met)
+                    met.add(line)
             rows = pa.array(row, pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(number, pa.int32()), pa.array(value, pa.int64())],
-                ["doc_id", "text_hash", "line_no", "line"],
+                [
+                    batch.column(0).take(rows),
+                    batch.column(1).take(rows),
+                    pa.array(number, pa.int32()),
+                    pa.array(value, pa.int64()),
+                    pa.array(short, pa.bool_()),
+                    pa.array(again, pa.bool_()),
+                ],
+                ["doc_id", "text_hash", "line_no", "line", "short", "again"],
             )
 
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    return rows.mapInArrow(lines, "doc_id long, text_hash long, line_no int, line long")
+    return rows.mapInArrow(lines, "doc_id long, text_hash long, line_no int, line long, short boolean, again boolean")
 
 
 def _keys(docs: DataFrame) -> DataFrame:
@@ -165,7 +195,7 @@ def _keys(docs: DataFrame) -> DataFrame:
         for batch in batches:
             found, lines, counts = [], [], []
             for text in batch.column(0).to_pylist():
-                for _, value, line in long_lines(text):
+                for _, value, line in worded_lines(text):
                     if value in seen:
                         continue
                     if len(seen) >= REMEMBERED:
@@ -189,7 +219,7 @@ def _keys(docs: DataFrame) -> DataFrame:
 
 
 def similar_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different lines within ``EDITS`` edits, each pair once."""
+    """Pairs (a, b) of different lines within the edits allowed for the longer one, each pair once."""
     keys = _keys(docs).repartition("key").dropDuplicates(["key", "line", "own"])
     one, two = keys.alias("one"), keys.alias("two")
     # Both sides read the same shuffled keys; the condition names both, so that neither is filtered apart.
@@ -213,7 +243,7 @@ def similar_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
                 lines = (text or "").split("\n")
                 for number, value in ((place["line_no"], place["line"]) for place in own):
                     # Other texts may have the same doc_id.
-                    if number < len(lines) and [value] == [v for _, v, _ in long_lines(lines[number])]:
+                    if number < len(lines) and [value] == [v for _, v, _ in worded_lines(lines[number])]:
                         found[value] = lines[number]
             yield pd.DataFrame({"line": pd.Series(found.keys(), dtype="int64"), "text": pd.Series(found.values(), dtype="object")})
 
@@ -223,7 +253,7 @@ def similar_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
 
     def close(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            hit = [within(*same_ends_removed(a, b), EDITS) for a, b in zip(rows.text_a, rows.text_b)]
+            hit = [within(*same_ends_removed(a, b), allowed_edits(max(len(a), len(b)))) for a, b in zip(rows.text_a, rows.text_b)]
             yield rows.loc[np.array(hit, bool), ["a", "b"]]
 
     return (
@@ -237,15 +267,21 @@ def similar_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
 def line_classes(docs: DataFrame) -> DataFrame:
     """Copies and near copies of every line of ``docs`` (doc_id, text, any other columns).
 
-    Lines end at \\n; those under ``LEAST_CHARS`` characters are left out, and so are null and
+    Lines end at \\n; those without a word are left out, and so are null and
     empty texts. Returns doc_id, text_hash, line_no (from 0), first_doc_id and first_line_no (the
-    first place of the same line), n_copies, n_links (other lines within ``EDITS`` edits) and
-    kept: a line stays at its first place unless a similar line stands before it. "First"
-    is by doc_id and line number; rows with the same doc_id and text keep the same lines.
+    first place of the same line), n_copies, n_links (other lines within ``allowed_edits``),
+    n_texts (texts with the same line), short (under ``LONG`` characters) and kept: a line
+    stays at its first place unless a similar line stands before it. "First" is by doc_id and
+    line number; rows with the same doc_id and text keep the same lines.
     """
     found = materialize(_occurrences(docs))
     firsts = materialize(
-        found.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n_copies"))
+        found.groupBy("line").agg(
+            F.min(F.struct("doc_id", "line_no")).alias("first"),
+            F.count("*").alias("n_copies"),
+            F.count_if(~F.col("again")).alias("n_texts"),
+            F.first("short").alias("short"),
+        )
     )
     links = materialize(similar_lines(docs, firsts))
     both = links.union(links.select("b", "a"))
@@ -258,11 +294,13 @@ def line_classes(docs: DataFrame) -> DataFrame:
         "line",
         "first",
         "n_copies",
+        "n_texts",
+        "short",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce(F.col("earliest") < F.col("first"), F.lit(False)).alias("follows"),
     )
     own = F.struct("doc_id", "line_no")
-    return found.join(lines, "line").select(
+    return found.drop("short", "again").join(lines, "line").select(
         "doc_id",
         "text_hash",
         "line_no",
@@ -270,6 +308,8 @@ def line_classes(docs: DataFrame) -> DataFrame:
         F.col("first.line_no").alias("first_line_no"),
         "n_copies",
         "n_links",
+        "n_texts",
+        "short",
         (own.eqNullSafe(F.col("first")) & ~F.col("follows")).alias("kept"),
     )
 
@@ -277,12 +317,13 @@ def line_classes(docs: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with each repeated line left in its first place only, and all its columns.
 
+    Short lines, such as headings, go only if more than ``SHORT_LINE_DOCUMENTS`` texts have them.
     Documents that lose their last word go; those without repeated lines stay as they are.
     n_chars, if there is such a column, follows the text.
     """
     gone = (
         line_classes(docs)
-        .where("not kept")
+        .where(~F.col("kept") & (~F.col("short") | (F.col("n_texts") > SHORT_LINE_DOCUMENTS)))
         .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
         .agg(F.collect_set("line_no").alias("_gone"))
     )

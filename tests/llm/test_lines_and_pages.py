@@ -29,9 +29,10 @@ def test_banded_distance_equals_the_full_matrix(a, b, limit):
 def test_lines_within_two_edits_share_a_segment_key():
     pick = random.Random(5)
     for _ in range(500):
-        a = "".join(pick.choice("abcd") for _ in range(pick.randint(42, 70)))
+        length = pick.randint(21, 70)
+        a = "".join(pick.choice("abcd") for _ in range(length))
         b = list(a)
-        for _ in range(2):
+        for _ in range(1 if length < 42 else 2):
             place = pick.randrange(len(b))
             b[place : place + pick.randint(0, 1)] = pick.choice(["", "x", "y"])
         a, b = sorted((a, "".join(b)), key=len)
@@ -42,25 +43,35 @@ def test_lines_within_two_edits_share_a_segment_key():
 def test_ids_of_lines_within_two_edits_differ_little():
     a = "The same sentence, é, 漢字 and 😀, with enough letters."
     texts = f"short\n{a}\n\n{a[:9]}{a[10:]}\n{a[:20]}xy{a[22:]}\n{a}"
-    found = list(lines.long_lines(texts))
-    assert [(n, raw.decode("utf-32-le")) for n, _, raw in found] == [(n, t) for n, t in enumerate(texts.split("\n")) if len(t) >= 40]
-    ids = [value & (1 << 64) - 1 for _, value, _ in found]
+    found = list(lines.worded_lines(texts))
+    assert [(n, raw.decode("utf-32-le")) for n, _, raw in found] == [(n, t) for n, t in enumerate(texts.split("\n")) if t]
+    ids = [value & (1 << 64) - 1 for _, value, _ in found[1:]]
     assert ids[0] == ids[-1] and len(set(ids)) == 3
     assert all(0 < ((ids[0] ^ other) >> 24).bit_count() <= lines.PAIR_BITS_CHANGED for other in ids[1:3])
-    assert not list(lines.long_lines(None)) and not list(lines.long_lines("\n"))
+    assert not list(lines.worded_lines(None)) and not list(lines.worded_lines("\n \t\n"))
+    assert len({value for _, value, _ in lines.worded_lines("a\nb\na\n\na")}) == 2
 
 
 def test_copies_and_near_copies_stay_in_their_first_place(docs, odd_rows):
     near = PROSE.replace("lazy", "lazi")
     rows = [(3, f"{PROSE}\nown"), (1, f"short\n{near}"), (2, f"{near}\nshort"), (5, PROSE), (6, None), (7, "")]
     got = {(r.doc_id, r.line_no): (r.first_doc_id, r.n_copies, r.n_links, r.kept) for r in lines.line_classes(docs(rows)).collect()}
-    assert got == {(3, 0): (3, 2, 1, False), (1, 1): (1, 2, 1, True), (2, 0): (1, 2, 1, False), (5, 0): (3, 2, 1, False)}
+    long = {(3, 0): (3, 2, 1, False), (1, 1): (1, 2, 1, True), (2, 0): (1, 2, 1, False), (5, 0): (3, 2, 1, False)}
+    assert got == long | {(3, 1): (3, 1, 0, True), (1, 0): (1, 2, 0, True), (2, 1): (1, 2, 0, False)}
     left = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs(rows)).collect()}
     assert left == {3: "own", 1: f"short\n{near}", 2: "short", 6: None, 7: ""}
     assert lines.drop_repeated_lines(docs(odd_rows)).columns == docs(odd_rows).columns
     assert lines.line_classes(docs([])).count() == 0
 
 
+def test_short_lines_go_only_where_many_texts_have_them(docs):
+    rows = [(i, f"All rights reserved.\nown {i}\nSee also" if i < 4 else f"All rights reserved{'.!'[i == 8]}\nown {i}") for i in range(9)]
+    got = {(r.doc_id, r.line_no): (r.n_copies, r.n_links, r.kept) for r in lines.line_classes(docs(rows)).collect()}
+    assert len(got) == 22 and got[0, 0] == (8, 1, True) and got[7, 0] == (8, 1, False) and got[8, 0] == (1, 1, False) and got[3, 2] == (4, 0, False)
+    left = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs(rows)).collect()}
+    assert left == {i: t if i in (0, 8) else t.split("\n", 1)[1] for i, t in rows}
+
+
 # A page made up for the test.
 PAGE = f"""<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head><body><header>Site</header>
 <nav><ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul></nav><div class="cookie-notice">We use cookies.</div>
