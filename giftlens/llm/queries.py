@@ -14,6 +14,7 @@ from giftlens.llm import (
     personal_data,
     quality,
     sharding,
+    text_quality,
     toxicity,
     web_pages,
 )
@@ -78,3 +79,8 @@ def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log-probability of every document under a model of the corpus."""
     return language_model.score_documents(_table(spark, sf_dir, "documents"))
+
+
+def text_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document, learned from good examples and unlabelled documents."""
+    return text_quality.quality_scores(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
