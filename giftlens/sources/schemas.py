@@ -73,6 +73,21 @@ COIN_RATES = _schema(
     ("rate", DoubleType()),
 )
 
+COIN_TRANSFERS = _schema(
+    ("transfer_id", LongType()),
+    ("tx_hash", StringType()),
+    ("source", StringType()),
+    ("destination", StringType()),
+    ("value_nano", LongType()),
+    ("created_at", TimestampNTZType()),
+)
+
+FEE_ACCOUNTS = _schema(
+    ("address", StringType()),
+    ("kind", StringType()),
+    ("owner", StringType()),
+)
+
 SCHEMAS = {
     "nft_events": NFT_EVENTS,
     "messages": MESSAGES,
@@ -81,6 +96,8 @@ SCHEMAS = {
     "marketplace_addresses": MARKETPLACE_ADDRESSES,
     "address_labels": ADDRESS_LABELS,
     "coin_rates": COIN_RATES,
+    "coin_transfers": COIN_TRANSFERS,
+    "fee_accounts": FEE_ACCOUNTS,
 }
 
 # Columns that identify one token event: two rows equal in all of these are the

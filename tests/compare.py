@@ -17,6 +17,8 @@ TABLES = [
     "marketplace_addresses",
     "address_labels",
     "coin_rates",
+    "coin_transfers",
+    "fee_accounts",
 ]
 
 
