@@ -18,6 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from giftlens.llm.near_duplicates import SIMILARITY, SKETCH, shingle_hashes
+from giftlens.operators.links import join_in_pieces
 from giftlens.session import materialize
 
 EDITS = 2
@@ -29,6 +31,8 @@ SHORT_LINE_DOCUMENTS = 6
 # Lines whose segments a task remembers, to send those of frequent lines once.
 REMEMBERED = 200_000
 PAIR_BITS_CHANGED = 4 * EDITS
+# Of the similarity that two sketches show.
+ESTIMATE_DEVIATION = 0.08
 _POWERS = 1 << np.arange(40, dtype=np.int64)
 
 
@@ -153,20 +157,22 @@ def worded_lines(text: str | None) -> Iterator[tuple[int, int, bytes]]:
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, line_no, line, short, again) of every line with a word; ``line`` is its id.
+    """(doc_id, text_hash, line_no, line, proof, short, again) of every line with a word; ``line`` is its id.
 
-    ``again`` tells whether the same line stands before it in its text.
+    ``again`` tells whether the same line stands before it in its text. Ids of lines from one
+    template have few bits to differ in, so ``proof``, a second hash, tells apart those that coincide.
     """
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, number, value, short, again = [], [], [], [], []
+            row, number, value, proof, short, again = [], [], [], [], [], []
             for i, text in enumerate(batch.column(2).to_pylist()):
                 met = set()
                 for n, line, raw in worded_lines(text):
                     row.append(i)
                     number.append(n)
                     value.append(line)
+                    proof.append(xxhash.xxh3_64_intdigest(raw, 1))
                     short.append(len(raw) < 4 * LONG)
                     again.append(line in met)
                     met.add(line)
@@ -177,14 +183,15 @@ def _occurrences(docs: DataFrame) -> DataFrame:
                     batch.column(1).take(rows),
                     pa.array(number, pa.int32()),
                     pa.array(value, pa.int64()),
+                    pa.array(np.array(proof, np.uint64).view(np.int64)),
                     pa.array(short, pa.bool_()),
                     pa.array(again, pa.bool_()),
                 ],
-                ["doc_id", "text_hash", "line_no", "line", "short", "again"],
+                ["doc_id", "text_hash", "line_no", "line", "proof", "short", "again"],
             )
 
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    return rows.mapInArrow(lines, "doc_id long, text_hash long, line_no int, line long, short boolean, again boolean")
+    return rows.mapInArrow(lines, "doc_id long, text_hash long, line_no int, line long, proof long, short boolean, again boolean")
 
 
 def _keys(docs: DataFrame) -> DataFrame:
@@ -270,14 +277,15 @@ def line_classes(docs: DataFrame) -> DataFrame:
     Lines end at \\n; those without a word are left out, and so are null and
     empty texts. Returns doc_id, text_hash, line_no (from 0), first_doc_id and first_line_no (the
     first place of the same line), n_copies, n_links (other lines within ``allowed_edits``),
-    n_texts (texts with the same line), short (under ``LONG`` characters) and kept: a line
-    stays at its first place unless a similar line stands before it. "First" is by doc_id and
-    line number; rows with the same doc_id and text keep the same lines.
+    n_texts (texts with the same line), short (under ``LONG`` characters), origin_doc_id (where the
+    same or a similar line stands first) and kept: a line stays at its first place unless a
+    similar line stands before it. "First" is by doc_id and line number; rows with the same
+    doc_id and text keep the same lines. A line whose id another line has by chance is kept.
     """
     found = materialize(_occurrences(docs))
     firsts = materialize(
         found.groupBy("line").agg(
-            F.min(F.struct("doc_id", "line_no")).alias("first"),
+            F.min(F.struct("doc_id", "line_no", "proof")).alias("first"),
             F.count("*").alias("n_copies"),
             F.count_if(~F.col("again")).alias("n_texts"),
             F.first("short").alias("short"),
@@ -298,8 +306,10 @@ def line_classes(docs: DataFrame) -> DataFrame:
         "short",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce(F.col("earliest") < F.col("first"), F.lit(False)).alias("follows"),
+        F.least("earliest", "first")["doc_id"].alias("origin_doc_id"),
     )
-    own = F.struct("doc_id", "line_no")
+    own = F.struct("doc_id", "line_no", "proof")
+    another = F.col("proof") != F.col("first.proof")
     return found.drop("short", "again").join(lines, "line").select(
         "doc_id",
         "text_hash",
@@ -310,23 +320,44 @@ def line_classes(docs: DataFrame) -> DataFrame:
         "n_links",
         "n_texts",
         "short",
-        (own.eqNullSafe(F.col("first")) & ~F.col("follows")).alias("kept"),
+        "origin_doc_id",
+        (own.eqNullSafe(F.col("first")) & ~F.col("follows") | another).alias("kept"),
     )
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those ``pairs`` (doc_id, text_hash, origin_doc_id) of documents that seem to be near copies of each other.
+
+    Sketches of their shingles estimate the similarity; pairs up to one standard
+    deviation under the threshold of near-duplicates count as well.
+    """
+    sketch = F.pandas_udf(lambda texts: pd.Series([shingle_hashes(t)[:SKETCH].view(np.int64) for t in texts], dtype="object"), "array<long>")
+    sketches = materialize(docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), sketch("text").alias("own")))
+    origins = sketches.select(F.col("doc_id").alias("origin_doc_id"), F.col("own").alias("other")).dropDuplicates(["origin_doc_id"])
+    # A widespread passage has one origin and a great many documents.
+    both = join_in_pieces(pairs, origins, ["origin_doc_id"], ["doc_id"]).join(sketches.dropDuplicates(["doc_id", "text_hash"]), ["doc_id", "text_hash"])
+    union = F.slice(F.array_sort(F.array_union("own", "other")), 1, F.greatest(F.size("own"), F.size("other")))
+    shared = F.array_intersect(F.array_intersect("own", "other"), union)
+    return both.where(F.size(shared) >= (SIMILARITY - ESTIMATE_DEVIATION) * F.size(union)).select(*pairs.columns)
+
+
+def drop_repeated_lines(docs: DataFrame, spare_copies: bool = False) -> DataFrame:
     """``docs`` with each repeated line left in its first place only, and all its columns.
 
     Short lines, such as headings, go only if more than ``SHORT_LINE_DOCUMENTS`` texts have them.
-    Documents that lose their last word go; those without repeated lines stay as they are.
-    n_chars, if there is such a column, follows the text.
+    Documents that lose their last word go; those without repeated lines stay as they are, null and
+    empty texts among them. n_chars, if there is such a column, follows the text.
+
+    With ``spare_copies``, a near copy of a document keeps the lines that it shares with that
+    document. Cut down to its few own lines it would no longer resemble it, and a later
+    removal of near-duplicates would leave these scraps in place.
     """
-    gone = (
-        line_classes(docs)
-        .where(~F.col("kept") & (~F.col("short") | (F.col("n_texts") > SHORT_LINE_DOCUMENTS)))
-        .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-        .agg(F.collect_set("line_no").alias("_gone"))
-    )
+    gone = line_classes(docs).where(~F.col("kept") & (~F.col("short") | (F.col("n_texts") > SHORT_LINE_DOCUMENTS)))
+    if spare_copies:
+        gone = materialize(gone.select("doc_id", "text_hash", "line_no", "origin_doc_id"))
+        pair = ["doc_id", "text_hash", "origin_doc_id"]
+        gone = gone.join(near_copies(docs, gone.where("origin_doc_id <> doc_id").select(*pair).distinct()), pair, "left_anti")
+    gone = gone.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.collect_set("line_no").alias("_gone"))
     same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
     left = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_gone", i)), "\n")
     changed = docs.join(gone, same, "left").withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left))

@@ -73,7 +73,7 @@ def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Copies and near copies of every line of every document."""
-    return lines.line_classes(_table(spark, sf_dir, "documents")).drop("text_hash", "n_texts", "short")
+    return lines.line_classes(_table(spark, sf_dir, "documents")).drop("text_hash", "n_texts", "short", "origin_doc_id")
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
