@@ -19,7 +19,8 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     text_session(spark)
-    return lines.drop_repeated_lines(docs)
+    # Near copies stay whole here, so that the next stage knows them.
+    return lines.drop_repeated_lines(docs, spare_copies=True)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
