@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from giftlens.operators import links as L
 from giftlens.operators.lookback import latest_before
 from giftlens.plans import monthly_close as mc
-from giftlens.plans import price_estimates, price_index, settlements, wallet_groups, wallet_profit, wash_trades
+from giftlens.plans import dormant_wallets, lookalikes, price_estimates, price_index, rarity, settlements, wallet_groups, wallet_profit, wash_trades
 from giftlens.sources.schemas import ADDRESS_LABELS, COIN_RATES, COIN_TRANSFERS, FEE_ACCOUNTS, MARKETPLACE_ADDRESSES, NFT_METADATA
 from giftlens.sources.tables import Sources
 from tests.test_rules import T0, collections, events
@@ -199,3 +199,35 @@ def test_estimates_learn_what_a_trait_is_worth_and_see_no_later_price(spark):
     changed = estimates([r | {"price": 5 * r["price"]} if r["at"] >= cutoff else r for r in rows])
     assert {tx: v[2] for tx, v in changed.items()} == pytest.approx({tx: v[2] for tx, v in got.items()})
     assert estimates([r for r in rows if r["at"] >= cutoff]) == {}
+
+
+def test_a_return_counts_the_week_that_follows(spark):
+    month = 30 * DAY
+    rows = [{"tx": f"{i:03}", "nft": f"{i}", "at": T0 - (i + 1) * HOUR, "buyer": "w", "seller": "x"} for i in range(30)]
+    rows += [
+        {"tx": "a", "at": T0 + month, "buyer": "w", "seller": "w"},  # a month after its last trade and one hour more
+        {"tx": "b", "at": T0 + month + 7 * DAY - dt.timedelta(microseconds=1), "buyer": "y", "seller": "w"},
+        {"tx": "c", "at": T0 + month + 7 * DAY, "buyer": "w", "seller": None},
+        {"tx": "d", "at": T0 + month - HOUR, "buyer": "x", "seller": None},  # exactly a month after, so no return
+    ]
+    got = dormant_wallets.dormant_returns_mart(events(spark, rows), collections(spark, "C1")).collect()
+    assert [tuple(r) for r in got] == [("w", T0 + month, T0 - HOUR, 30, "中型交易者", 1, 2)]
+
+
+def test_rarer_traits_rank_higher_and_ties_share_a_rank(spark):
+    def token(i, col, **traits):
+        return (f"{col}{i}", col, i, "x", json.dumps({"attributes": [{"trait_type": k, "value": v} for k, v in traits.items()]}), T0)
+
+    rows = [token(i, "C", Model="plain", Symbol="star") for i in range(3)] + [token(3, "C", Model="gold"), token(4, "C", Model=None), token(0, "D", Model="gold")]
+    got = {r.nft_id: (r.traits, r.rarity_score, r.rarity_rank, r.top_pct) for r in rarity.rarity_mart(spark.createDataFrame(rows, NFT_METADATA)).collect()}
+    tied = (2, pytest.approx(4 / 3 + 1, abs=1e-6), 2, 50.0)
+    assert got == {"C3": (1, 4.0, 1, 25.0), "C0": tied, "C1": tied, "C2": tied, "D0": (1, 1.0, 1, 100.0)}
+
+
+def test_names_match_whatever_their_case_spacing_and_number(spark):
+    names = [" TOY\u2003Cat #12", "toy cat", "Toy Cat #1 #2", "#7", None, "Tóy Cat"]
+    rows = [(f"n{i}", "fake", i, name, None, T0) for i, name in enumerate(names)] + [("n9", "C1", 9, "Toy Cat", None, T0)]
+    listed = collections(spark, "C1", "C1 ", "C2").withColumn("name", F.when(F.col("col_address") == "C2", "#1").otherwise("Toy Cat"))
+    sales = events(spark, [{"col": "fake", "nft": "n0"}, {"col": "fake", "nft": "n0"}, {"col": "fake", "nft": "n2"}])
+    got = lookalikes.lookalikes_mart(spark.createDataFrame(rows, NFT_METADATA), listed, sales).collect()
+    assert [tuple(r) for r in got] == [("fake", "toycat", 2, 1, 1)]
