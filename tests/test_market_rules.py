@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from giftlens.operators import links as L
 from giftlens.operators.lookback import latest_before
 from giftlens.plans import monthly_close as mc
-from giftlens.plans import dormant_wallets, lookalikes, price_estimates, price_index, rarity, settlements, wallet_groups, wallet_profit, wash_trades
+from giftlens.plans import dormant_wallets, lookalikes, price_estimates, price_index, rarity, settlements, signal_backtest, wallet_groups, wallet_profit, wash_trades
 from giftlens.sources.schemas import ADDRESS_LABELS, COIN_RATES, COIN_TRANSFERS, FEE_ACCOUNTS, MARKETPLACE_ADDRESSES, NFT_METADATA
 from giftlens.sources.tables import Sources
 from tests.test_rules import T0, collections, events
@@ -231,3 +231,20 @@ def test_names_match_whatever_their_case_spacing_and_number(spark):
     sales = events(spark, [{"col": "fake", "nft": "n0"}, {"col": "fake", "nft": "n0"}, {"col": "fake", "nft": "n2"}])
     got = lookalikes.lookalikes_mart(spark.createDataFrame(rows, NFT_METADATA), listed, sales).collect()
     assert [tuple(r) for r in got] == [("fake", "toycat", 2, 1, 1)]
+
+
+def test_prices_before_and_after_a_signal(spark):
+    """Prices double from the tenth day on; only days with a full week after them count."""
+    start = dt.datetime(2025, 9, 1)
+    rows = [
+        {"tx": f"{day}-{i}", "at": start + day * DAY, "col": f"C{i}", "buyer": f"b{i % 2}", "price": (2 if day >= 9 else 1) * (i + 1)}
+        for day in range(20)
+        for i in range(3)
+    ]
+    got = signal_backtest.signal_backtest_mart(events(spark, rows), collections(spark, "C0", "C1", "C2"), start).collect()
+    moves = [
+        median_low([2 if d >= 9 else 1 for d in range(day + 1, day + 8)]) / median_low([2 if d >= 9 else 1 for d in range(max(0, day - 6), day + 1)])
+        for day in range(13)
+    ]
+    assert sum(r.days for r in got) == 13 and sum(r.days * r.mean_ratio for r in got) == pytest.approx(sum(moves))
+    assert sum(r.up_days for r in got) == sum(m > 1 for m in moves) > 0 and sum(r.down_days for r in got) == 0
