@@ -6,7 +6,7 @@ on (key, order) instead, so a hot key spans several partitions, and ``lag``
 runs within each partition. Only the first row of each partition can have its
 predecessor elsewhere: the last row of the nearest earlier non-empty
 partition. Those partition ends form a table with at most one row per
-partition, which is joined back by broadcast.
+partition, which is joined back.
 
 The range-partitioned rows are checkpointed so that both uses see the same
 partition ids. The window then shuffles once more on (partition id, key),
@@ -40,7 +40,7 @@ def with_previous(rows: DataFrame, key: str, order: list[str], carry: list[str],
     ends = ranged.groupBy("_pid").agg(F.max(packed).alias("_last"))
     # One row per non-empty partition: a small table whatever the data size.
     before = ends.select("_pid", F.lag("_last").over(Window.orderBy("_pid")).alias("_before"))
-    joined = local.join(F.broadcast(before), "_pid", "left")
+    joined = local.join(before, "_pid", "left")
     prev = F.coalesce(
         F.col("_prev"), F.when(F.col("_before._key") == F.col(key), F.col("_before"))
     )

@@ -201,11 +201,8 @@ def lower_median(values: DataFrame, by: list[str], value: str) -> DataFrame:
 
 def floor_price_mart(events, collections, as_of=C.DEFAULT_AS_OF, window_days: int = 7, clean=False) -> DataFrame:
     sales = recent_sales(events, collections, as_of, window_days, clean).where(F.col("price_nano").isNotNull())
-    per = sales.groupBy("collection_address").agg(
-        F.min("price_nano").alias("_min"), F.count(F.lit(1)).alias("priced_sales")
-    )
-    med = lower_median(sales, ["collection_address"], "price_nano")
-    return per.join(med, "collection_address").select(
+    prices = exact_quantiles(sales, ["collection_address"], "price_nano", {"_min": 0.0, "median": 0.5}, count_as="priced_sales")
+    return prices.select(
         "collection_address",
         coin("_min").alias("floor_coin"),
         "priced_sales",

@@ -105,6 +105,20 @@ def clean_table(spark: SparkSession, state: str, days: list | None = None) -> Da
     return merged.select(*ingest.CLEAN_EVENT_COLUMNS)
 
 
+def quarantined(spark: SparkSession, state: str) -> DataFrame:
+    """Invalid rows of all finished batches, with their ``reason``.
+
+    An attempt that stopped midway may start again with another cut-off, so its rows must not
+    count twice.
+    """
+    schema = "tx_hash string, type string, block_time timestamp_ntz, collection_address string, nft_id string, reason string, ingested_at timestamp_ntz, batch string"
+    rows = read_or_none(spark, f"{state}/quarantine", schema)
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    done = spark.read.schema("cutoff timestamp_ntz").parquet(f"{state}/progress")
+    return rows.join(done, F.col("batch").cast("timestamp_ntz") == F.col("cutoff"), "left_semi")
+
+
 def run_batches(
     spark: SparkSession, source_root: str, state: str, batches: int, refresh, types: tuple[str, ...] | None = VALID_TYPES
 ) -> None:

@@ -114,10 +114,11 @@ def trait_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trait_floor_mart(events, collections, snapshots, as_of=C.DEFAULT_AS_OF, days: int = 30, clean=False):
-    traits, _ = parse_traits(latest_metadata(snapshots))
-    sales = scoped_sales(events, collections, None, clean).where(
-        F.col("price_nano").isNotNull() & (F.col("block_time") >= days_before(as_of, days))
-    )
+    recent = F.col("price_nano").isNotNull() & (F.col("block_time") >= days_before(as_of, days))
+    sales = scoped_sales(events, collections, None, clean).where(recent)
+    # Only the metadata of tokens sold lately is ranked and parsed.
+    sold = events.where((F.col("type") == "sale") & recent).select("nft_id")
+    traits, _ = parse_traits(latest_metadata(snapshots.join(sold, "nft_id", "left_semi")))
     joined = sales.select("nft_id", "collection_address", "price_nano").join(
         traits.select("nft_id", "trait_type", "value"), "nft_id"
     )
