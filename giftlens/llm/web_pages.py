@@ -24,6 +24,12 @@ _BOILERPLATE = re.compile(
     r"popup|modal|contentinfo|complementary|search|login|pagination)(?:$|[\s_-])",
     re.I,
 )
+# Names that sections of an article may have as well, such as "related-work". They hide an element
+# only if it holds no more text of its own than links.
+_TOPIC = re.compile(r"(?<![^\s_-])(?:related|recommended|search|social|share|sharing|login|navigation|pagination|alert|banner)(?![^\s_-])", re.I)
+# Elements nested deeper share the path of the one at this depth; their text stays.
+DEEPEST = 100
+SENTENCE = 80  # characters that a block with a sentence has at least
 _THREAD = re.compile(r"(?:^|[\s_-])(?:comments?|replies|disqus)(?:$|[\s_-])", re.I)
 RAW = {"script", "style", "template", "noscript", "iframe", "svg", "textarea", "title", "select", "option", "object", "math", "canvas"}
 DROPPED = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "head"} | RAW
@@ -43,6 +49,8 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     """(path, text, characters inside links) of the blocks of ``page`` outside boilerplate."""
     found: list[tuple[tuple[str, ...], str, int]] = []
     stack: list[tuple[str, bool]] = []  # open block tags and whether they start boilerplate
+    opened: dict[str, int] = defaultdict(int)  # how many elements of each tag are open
+    topics: set[str] = set()  # elements inside the article that may be sections of it
     labelled: dict[str, bool] = {}  # elements named like boilerplate, and whether they are named like a comment thread
     hidden, in_link, parts, linked, articles, at = 0, 0, [], 0, 0, 0
 
@@ -50,13 +58,15 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append((tuple(name for name, _ in stack), text, linked))
+            found.append((tuple(name for name, _ in stack[:DEEPEST]), text, linked))
         parts, linked = [], 0
 
     def close(upto: int) -> None:
         nonlocal hidden
         flush()
-        hidden -= sum(flag for _, flag in stack[upto:])
+        for tag, flag in stack[upto:]:
+            hidden -= flag
+            opened[tag.split("#")[0]] -= 1
         del stack[upto:]
 
     def add(text: str) -> None:
@@ -73,10 +83,8 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         if match[1]:
             if name == "a":
                 in_link = max(0, in_link - 1)
-            elif name in BLOCKS or name in DROPPED:
-                opened = [i for i, (tag, _) in enumerate(stack) if tag.split("#")[0] == name]
-                if opened:
-                    close(opened[-1])
+            elif opened[name]:
+                close(next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0].split("#")[0] == name))
         elif name == "br":
             add(" ")
         elif name in RAW:
@@ -90,27 +98,43 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
                 close(len(stack) - 1)
             if name in CLOSES and stack and stack[-1][0] in CLOSES[name]:
                 close(len(stack) - 1)
-            inside = any(tag.startswith(("article", "main")) for tag, _ in stack)
+            inside = opened["article"] or opened["main"]
             labels = " ".join(m.strip("\"'") for m in _LABELS.findall(match[3]))
             drop = name in DROPPED or (name == "header" and not inside) or (
-                name == "article" and any(tag.startswith("article") for tag, _ in stack)
+                name == "article" and opened["article"]
             )
             named = name not in ("html", "body", "article", "main", "hr") and bool(_BOILERPLATE.search(labels))
+            opened[name] += name != "hr"
             if name in ("article", "main") or (named and not drop):
                 articles += 1
                 name = f"{name}#{articles}"
             if named and not drop:
                 labelled[name] = bool(_THREAD.search(labels))
+                if inside and not _BOILERPLATE.search(_TOPIC.sub(" ", labels)):
+                    topics.add(name)
             if name != "hr":
                 stack.append((name, drop))
                 hidden += drop
     add(page[at:])
     flush()
-    return _without_labelled(found, labelled) if labelled else found
+    return _without_labelled(found, labelled, _worded(found, topics)) if labelled else found
 
 
-def _without_labelled(found: list[tuple[tuple[str, ...], str, int]], labelled: dict[str, bool]) -> list[tuple[tuple[str, ...], str, int]]:
-    """``found`` without the blocks in ``labelled`` elements, except those around the article or most of the text.
+def _worded(found: list[tuple[tuple[str, ...], str, int]], topics: set[str]) -> set[str]:
+    """Those ``topics`` with a sentence of their own and more text outside links than inside."""
+    own, sentences = defaultdict(int), set()
+    for path, text, linked in found:
+        for tag in topics.intersection(path):
+            own[tag] += len(text) - 2 * linked
+            if 2 * linked < len(text) and len(text) >= SENTENCE and _PUNCTUATION.search(text):
+                sentences.add(tag)
+    return {tag for tag in sentences if own[tag] > 0}
+
+
+def _without_labelled(
+    found: list[tuple[tuple[str, ...], str, int]], labelled: dict[str, bool], sections: set[str]
+) -> list[tuple[tuple[str, ...], str, int]]:
+    """``found`` without the blocks in ``labelled`` elements, except ``sections`` and those around the article or most of the text.
 
     Names such as "has-sidebar" also stand on what surrounds the article. A comment thread can
     be longer than its article, so its length doesn't count.
@@ -121,7 +145,7 @@ def _without_labelled(found: list[tuple[tuple[str, ...], str, int]], labelled: d
             if tag.startswith(("article", "main")):
                 sizes[path[: i + 1]] += len(text) - linked
     home = max(sizes, key=lambda path: (not any(labelled.get(tag) for tag in path), sizes[path]), default=())
-    shown = set(home)
+    shown = set(home) | sections
     total, parts = 0, defaultdict(list)
     for path, text, linked in found:
         if path[: len(home)] == home and not any(labelled.get(tag) and tag not in shown for tag in path):

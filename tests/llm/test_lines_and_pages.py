@@ -1,6 +1,7 @@
 """Repeated lines and the main text of web pages."""
 
 import random
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -107,3 +108,22 @@ def test_link_lists_and_adverts_inside_the_article_are_left_out():
         page = f'<body><article><h1>Title</h1>{text}<div class="x7">Buy now</div>{text}{table}<h3>More</h3><ul>{links}</ul></article>'
         want = ["Title", *[f"{PROSE}, again."] * 2 * more, "Sizes", "Small", "1", "Short."]
         assert web_pages.main_text(page).split("\n\n") == want
+
+
+def test_sections_of_an_article_may_be_named_like_layout():
+    want = web_pages.main_text(PAGE)
+    for labels in ('id="related-work"', 'class="search"', 'class="social navigation"'):
+        section = f"<section {labels}><h2>Earlier work</h2><p>{PROSE}, before.</p></section><script>"
+        assert web_pages.main_text(PAGE.replace("<script>", section)) == f"{want}\n\nEarlier work\n\n{PROSE}, before."
+        links = f"<div {labels}><p>See also:</p><a href=/a>{PROSE}, again.</a></div><script>"
+        assert web_pages.main_text(PAGE.replace("<script>", links)) == want
+    advert = f'<div class="ad related"><p>{PROSE}, now cheaper.</p></div><script>'
+    assert web_pages.main_text(PAGE.replace("<script>", advert)) == want
+
+
+def test_deep_pages_take_time_in_proportion():
+    page = "<body><article>" + "".join(f"<div>{i} {PROSE}." for i in range(20_000))
+    start = time.monotonic()
+    text = web_pages.main_text(page + "</p>" * 20_000)
+    assert time.monotonic() - start < 20
+    assert text.split("\n\n") == [f"{i} {PROSE}." for i in range(20_000)]
