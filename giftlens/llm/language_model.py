@@ -1,17 +1,23 @@
-"""Log-probability of texts under a probabilistic suffix tree.
+"""Log-probability of texts under a probabilistic suffix tree over words.
 
-A text is read as its words with one space between them and an end mark, byte by byte. The
-tree holds contexts of up to ``DEPTH`` bytes. A context stays if what follows it differs
-enough from what follows its shorter suffix, and every byte is scored by the longest
-context that stayed. The tree's probability of a word is smoothed with the word's own
-frequency. Word frequencies alone give a simple score to compare with.
+A text is read as its words and an end mark. Contexts of up to ``DEPTH`` words grow a word at
+a time: a run of words can only repeat if both runs that are one word shorter do, so each pass
+over the corpus counts few runs. A context stays in the tree if what follows it differs
+enough from what follows its longest retained suffix. Followers seen once say little about a
+context, so their share goes to that suffix, down to the frequencies of single words.
+
+A word's probability is the one after the shorter context, corrected by a factor for each
+context that stayed. A text's score is thus a sum of weights of the runs found in it. The
+weights grow with the corpus: frequent runs' go to every task, the others are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -20,156 +26,151 @@ from pyspark.sql import functions as F
 from giftlens.llm.common import words_of
 from giftlens.session import materialize
 
-DEPTH = 5
-# A context needs this share of all bytes before it: at most CONTEXTS of each length.
-CONTEXTS = 3000
-# Nats by which a context must improve the score of the bytes that follow it.
-LEAST_GAIN = 12.0
-PRIOR_WEIGHT = 4.0
-# Part of the tree in a word's probability; its frequency has the rest.
-TREE_SHARE = 0.05
-# Frequent words whose counts go to every task; the others are joined.
-FREQUENT_WORDS = 250_000
-END = 10
-_SLOTS = 20
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_END_WORD = xxhash.xxh3_64_intdigest(b"\n")
-
-
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    """Hashes of the words and of the end that follows them."""
-    hashes = np.empty(len(words) + 1, np.uint64)
-    hashes[:-1] = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    hashes[-1] = _END_WORD
-    return hashes
-
-
-def byte_windows(words: list[bytes]) -> np.ndarray:
-    """Each byte of a text with the ``DEPTH`` bytes before it, as one number."""
-    raw = np.frombuffer(b"\n" * DEPTH + b" ".join(words) + b"\n", np.uint8).astype(np.uint64)
-    count = len(raw) - DEPTH
-    windows = raw[:count].copy()
-    for i in range(1, DEPTH + 1):
-        windows <<= np.uint64(8)
-        windows |= raw[i : i + count]
-    return windows
-
-
-def word_sums(values: np.ndarray, words: list[bytes]) -> np.ndarray:
-    """Sums of the bytes' ``values`` for each word, with the space before it, and for the end."""
-    sizes = [0, *map(len, words)]
-    starts = np.cumsum(sizes) + np.maximum(0, np.arange(len(sizes)) - 1)
-    return np.add.reduceat(values.astype(np.float64), starts)
-
-
-def blended(tree: np.ndarray, frequency: np.ndarray) -> np.ndarray:
-    """log10 of the weighted mean of two probabilities given as log10."""
-    high = np.maximum(tree, frequency)
-    return high + np.log10(TREE_SHARE * 10 ** (tree - high) + (1 - TREE_SHARE) * 10 ** (frequency - high))
-
-
-class SuffixTree:
-    """Retained contexts and the log10 probabilities of the bytes after them."""
-
-    def __init__(self, contexts: dict[int, np.ndarray], logs: np.ndarray):
-        self.contexts = contexts  # by length: sorted contexts, as numbers
-        self.offsets = np.cumsum([1] + [len(contexts[n]) for n in range(1, DEPTH + 1)])
-        self.logs = logs  # a row for each context, first the empty one
-        self.known = np.full(1 << _SLOTS, np.iinfo(np.uint64).max, np.uint64)
-        self.state = np.zeros(1 << _SLOTS, np.int32)
-
-    def _find(self, before: np.ndarray) -> np.ndarray:
-        state = np.zeros(len(before), np.int32)
-        for n in range(1, DEPTH + 1):
-            own = self.contexts[n]
-            if len(own):
-                part = before & np.uint64((1 << 8 * n) - 1)
-                place = np.minimum(np.searchsorted(own, part), len(own) - 1)
-                state = np.where(own[place] == part, self.offsets[n - 1] + place, state)
-        return state.astype(np.int32)
-
-    def score(self, windows: np.ndarray) -> np.ndarray:
-        """log10 probability of the last byte of every window. Contexts met before are looked up by hash."""
-        before = windows >> np.uint64(8)
-        slot = (before * _FACTOR) >> np.uint64(64 - _SLOTS)
-        state = self.state[slot]
-        new = np.flatnonzero(self.known[slot] != before)
-        if len(new):
-            state[new] = self._find(before[new])
-            self.known[slot[new]] = before[new]
-            # Of contexts that share a slot one has been written last; only its state is right there.
-            last = new[self.known[slot[new]] == before[new]]
-            self.state[slot[last]] = state[last]
-        return self.logs[state, (windows & np.uint64(255)).astype(np.int64)]
-
-
-def grow_tree(counts: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]) -> SuffixTree:
-    """Tree from the counts (context, next byte, count) of the frequent contexts of each length."""
-    root = np.full(256, 0.5)
-    np.add.at(root, counts[0][1], counts[0][2])
-    rows, place, kept = [root / root.sum()], {(0, 0): 0}, {}
-    for n in range(1, DEPTH + 1):
-        context, following, count = counts[n]
-        kept[n] = []
-        starts = np.flatnonzero(np.diff(context, prepend=-1)) if len(context) else []
-        for start, end in zip(starts, [*starts[1:], len(context)]):
-            own = int(context[start])
-            suffix = next(place[m, own & (1 << 8 * m) - 1] for m in range(n - 1, -1, -1) if (m, own & (1 << 8 * m) - 1) in place)
-            total = PRIOR_WEIGHT * rows[suffix]
-            total[following[start:end]] += count[start:end]
-            chance = total / total.sum()
-            gain = (count[start:end] * np.log(chance[following[start:end]] / rows[suffix][following[start:end]])).sum()
-            if gain >= LEAST_GAIN:
-                place[n, own] = len(rows)
-                rows.append(chance)
-                kept[n].append(own)
-    return SuffixTree({n: np.array(v, np.uint64) for n, v in kept.items()}, np.log10(np.array(rows)).astype(np.float32))
-
-
-def _counts(docs: DataFrame) -> DataFrame:
-    """(kind, value, count) of the words (kind 0) and byte windows (kind 1) of ``docs``."""
-
-    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        values, where = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-        return values, np.bincount(where, np.concatenate([p[1] for p in parts]), len(values)).astype(np.int64)
+DEPTH = 3
+# Nats by which knowing a context must improve the prediction of what follows it.
+LEAST_GAIN = 4.0
+# Occurrences that a context's suffix counts for beside its own.
+PRIOR_WEIGHT = 16.0
+# Runs of words whose weights go to every task; the others are joined.
+FREQUENT = 500_000
+# Runs that a task gathers before it sends their counts.
+GATHERED = 2_000_000
+# Size of the bitmaps that tell which runs can't be known. More runs than bits only let more pass.
+BITMAP_BITS = 26
+
+_END = xxhash.xxh3_64_intdigest(b"\n")
+_ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD], np.uint64)
+
+
+def joined(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Ids of runs of words from those of the runs without their last and their first word."""
+    ids = first * _ODD[0] + last * _ODD[1]
+    ids ^= ids >> np.uint64(32)
+    ids *= _ODD[2]
+    return ids ^ (ids >> np.uint64(29))
+
+
+def word_ids(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words and ends of ``texts`` in a row, and the number of the text of each."""
+    words = [words_of(text) for text in texts]
+    sizes = [len(own) + 1 for own in words]
+    ids = np.fromiter((i for own in words for i in (*map(xxhash.xxh3_64_intdigest, own), _END)), np.uint64, sum(sizes))
+    return ids, np.repeat(np.arange(len(texts)), sizes)
+
+
+def runs(ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids of the runs of 1 to ``DEPTH`` + 1 words that start at each place, and which of them lie within one text."""
+    inner, whole = ids != _END, np.ones(len(ids), bool)
+    for length in range(1, DEPTH + 2):
+        yield ids, whole
+        ids = joined(ids[:-1], ids[1:])
+        whole = whole[1:] & inner[: len(ids)]
+
+
+class Bitmap:
+    """Tells for most ids that are not among those it was made from that they aren't."""
+
+    def __init__(self, ids: DataFrame):
+        slot = F.shiftrightunsigned("id", 64 - BITMAP_BITS)
+        bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(id, {64 - BITMAP_BITS}) & 63 as int))")
+        rows = ids.select(F.shiftright(slot, 6).alias("place"), bit.alias("bit")).groupBy("place").agg(F.bit_or("bit").alias("bits")).toPandas()
+        self.bits = np.zeros(1 << BITMAP_BITS - 6, np.uint64)
+        self.bits[rows.place.to_numpy(np.int64)] = rows.bits.to_numpy(np.int64).view(np.uint64)
+
+    def may_have(self, ids: np.ndarray) -> np.ndarray:
+        slot = ids >> np.uint64(64 - BITMAP_BITS)
+        return (self.bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _signed(ids: np.ndarray) -> pa.Array:
+    return pa.array(ids.view(np.int64))
+
+
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """(id, count) of every word and of the end of texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, times = np.unique(word_ids(batch.column(0).to_pylist())[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([_signed(ids), pa.array(times)], ["id", "count"])
+
+    return docs.select("text").mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
+
+
+def _repeated_runs(docs: DataFrame, length: int, shorter: DataFrame) -> DataFrame:
+    """(id, context, suffix, count) of the runs of ``length`` words found twice or more.
+
+    ``context`` and ``suffix`` are the run without its last and its first word; ``shorter``
+    holds all runs of one word less that repeat.
+    """
+    known = docs.sparkSession.sparkContext.broadcast(Bitmap(shorter.where("count > 1").select("id")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list] = {0: [], 1: []}
+        held: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def out(kind: int) -> pa.RecordBatch:
-            values, counts = merged(held[kind])
-            held[kind] = []
-            arrays = [pa.array(np.full(len(values), kind, np.int8)), pa.array(values.view(np.int64)), pa.array(counts)]
-            return pa.RecordBatch.from_arrays(arrays, ["kind", "value", "count"])
+        def out() -> pa.RecordBatch:
+            context, suffix = (np.concatenate([h[i] for h in held]) for i in (0, 1))
+            held.clear()
+            _, first, times = np.unique(joined(context, suffix), return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([_signed(context[first]), _signed(suffix[first]), pa.array(times)], ["context", "suffix", "count"])
 
         for batch in batches:
-            texts = [words_of(t) for t in batch.column(0).to_pylist()]
-            for kind, read in ((0, word_hashes), (1, byte_windows)):
-                if texts:
-                    held[kind].append(np.unique(np.concatenate([read(t) for t in texts]), return_counts=True))
-                if len(held[kind]) > 8:
-                    held[kind] = [merged(held[kind])]
-                    if len(held[kind][0][0]) > 4_000_000:
-                        yield out(kind)
-        for kind in held:
-            if held[kind]:
-                yield out(kind)
-
-    return docs.select("text").mapInArrow(count, "kind tinyint, value long, count long")
-
-
-def _tree(windows: DataFrame) -> SuffixTree:
-    """Tree from the counted byte windows; the driver gets the frequent contexts only."""
-    counts = {}
-    total = windows.agg(F.sum("count")).first()[0] or 0
-    for n in range(DEPTH + 1):
-        part = F.col("value").bitwiseAND(F.lit((1 << 8 * (n + 1)) - 1))
-        each = windows.groupBy(part.alias("value")).agg(F.sum("count").alias("count"))
-        each = each.select(F.shiftright("value", 8).alias("context"), F.col("value").bitwiseAND(F.lit(255)).alias("next"), "count")
-        often = each.groupBy("context").agg(F.sum("count").alias("all")).where(F.col("all") >= max(2, total // CONTEXTS))
-        rows = each.join(often, "context").select("context", "next", "count").toPandas().sort_values(["context", "next"])
-        counts[n] = tuple(rows[c].to_numpy(np.int64) for c in ("context", "next", "count"))
-    return grow_tree(counts)
+            levels = list(runs(word_ids(batch.column(0).to_pylist())[0]))
+            ids, whole = levels[length - 2][0], levels[length - 1][1]
+            found = known.value.may_have(ids)
+            found = found[:-1] & found[1:] & whole
+            held.append((ids[:-1][found], ids[1:][found]))
+            if sum(len(h[0]) for h in held) > GATHERED:
+                yield out()
+        if held:
+            yield out()
+
+    counted = docs.select("text").mapInArrow(count, "context long, suffix long, count long")
+    repeated = counted.groupBy("context", "suffix").agg(F.sum("count").alias("count")).where("count > 1")
+    own_id = F.pandas_udf(lambda a, b: pd.Series(joined(a.to_numpy().view(np.uint64), b.to_numpy().view(np.uint64)).view(np.int64)), "long")
+    return repeated.select(own_id("context", "suffix").alias("id"), "context", "suffix", "count")
+
+
+def _grown(found: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The runs ``found`` with the chance of their last word, and the contexts among ``shorter`` that stay.
+
+    Chances are those after the longest context that stays. A context's ``rest`` is the share that
+    its suffix has in the prediction.
+    """
+    found = found.join(shorter.select(F.col("id").alias("suffix"), F.col("chance").alias("before")), "suffix")
+    seen = found.groupBy("context").agg(
+        F.sum("count").alias("often"), F.sum("before").alias("expected"), F.sum(F.col("count") * F.log(F.col("count") / F.col("before"))).alias("gain")
+    )
+    seen = seen.join(shorter.select(F.col("id").alias("context"), F.col("count").alias("total")), "context")
+    # The likelihood ratio of the repeated followers, with all others as one.
+    once = F.col("total") - F.col("often")
+    others = F.when(once > 0, once * F.log(once / F.greatest(1 - F.col("expected"), F.lit(1e-9)))).otherwise(0.0)
+    contexts = materialize(
+        seen.where(F.col("gain") + others - F.col("total") * F.log("total") >= LEAST_GAIN).select(
+            "context", "total", ((once + PRIOR_WEIGHT) / (F.col("total") + PRIOR_WEIGHT)).alias("rest")
+        )
+    )
+    chance = F.coalesce(F.col("count") / (F.col("total") + PRIOR_WEIGHT) + F.col("rest") * F.col("before"), "before")
+    weight = F.coalesce(F.log10(chance / (F.col("rest") * F.col("before"))), F.lit(0.0))
+    return found.join(contexts, "context", "left").select("id", "count", chance.alias("chance"), weight.alias("weight")), contexts
+
+
+def _weights(docs: DataFrame) -> tuple[DataFrame, int, int]:
+    """(id, count, base, weight) of the runs that matter to a score, the number of tokens and that of distinct ones.
+
+    ``base`` is log10(count + 1) of single words and 0 for longer runs.
+    """
+    words = materialize(_word_counts(docs))
+    tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    shorter = words.select("id", "count", ((F.col("count") + 1) / F.lit(float(tokens + distinct + 1))).alias("chance"))
+    parts = [words.select("id", "count", F.log10(F.col("count") + 1).alias("base"), F.lit(0.0).alias("weight"))]
+    for length in range(2, DEPTH + 2):
+        found, contexts = _grown(materialize(_repeated_runs(docs, length, shorter)), shorter)
+        shorter = materialize(found)
+        parts.append(shorter.where("weight <> 0").select("id", "count", F.lit(0.0).alias("base"), "weight"))
+        parts.append(contexts.select(F.col("context").alias("id"), F.col("total").alias("count"), F.lit(0.0).alias("base"), F.log10("rest").alias("weight")))
+    sums = [F.max("count").alias("count"), F.sum("base").alias("base"), F.sum("weight").alias("weight")]
+    return materialize(reduce(DataFrame.union, parts).groupBy("id").agg(*sums)), tokens, distinct
 
 
 def held_out(doc_id: Column) -> Column:
@@ -177,6 +178,17 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(F.encode(doc_id.cast("string"), "UTF-8")) % 7 == 2, F.lit(False))
 
 
+def _least_frequent(weights: DataFrame) -> int:
+    """Count from which on at most ``FREQUENT`` runs are that frequent."""
+    steps = weights.groupBy(F.floor(F.log2(F.greatest("count", F.lit(1)))).alias("step")).agg(F.count("*").alias("runs")).orderBy(F.desc("step"))
+    taken = 0
+    for row in steps.collect():  # at most 63 rows
+        taken += row.runs
+        if taken > FREQUENT:
+            return 2 ** (row.step + 1)
+    return 0
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """Scores of every document of ``docs`` (doc_id, text, any other columns).
 
@@ -185,74 +197,70 @@ def score_documents(docs: DataFrame) -> DataFrame:
     probabilities of the whole text. A null text is an empty one, which has only its end;
     repeated rows each get their scores and count each time in training.
     """
-    counted = materialize(_counts(docs.where(~held_out(F.col("doc_id")))).groupBy("kind", "value").agg(F.sum("count").alias("count")))
-    words, windows = counted.where("kind = 0"), counted.where("kind = 1")
-    tree = _tree(windows)
-    steps = words.groupBy(F.floor(F.log2("count")).alias("step")).agg(F.count("*").alias("words"), F.sum("count").alias("tokens")).orderBy(F.desc("step")).collect()
-    distinct, tokens = sum(r.words for r in steps), sum(r.tokens for r in steps)
-    least, taken = 1, 0
-    for row in steps:
-        taken += row.words
-        if taken > FREQUENT_WORDS:
-            least = 2 ** (row.step + 1)
-            break
-    frequent = words.where(F.col("count") >= least).select("value", "count").toPandas()
-    known, often = frequent["value"].to_numpy(np.int64).view(np.uint64), frequent["count"].to_numpy(np.int64)
-    order = np.argsort(known)
-    log = np.log10((np.append(often[order], 0) + 1) / (tokens + distinct + 1))
-    shared = docs.sparkSession.sparkContext.broadcast((np.append(known[order], np.uint64(2**64 - 1)), log, tree.contexts, tree.logs))
-    complete = least == 1
+    weights, tokens, distinct = _weights(docs.where(~held_out(F.col("doc_id"))))
+    least = _least_frequent(weights)
+    frequent = weights.where(F.col("count") >= least).toPandas()
+    ids = frequent["id"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(ids)
+    rare = weights.where(F.col("count") < least)
+    # One more row stands for all runs that aren't there.
+    table = [np.append(column[order], last) for column, last in ((ids, np.uint64(2**64 - 1)), (frequent["base"].to_numpy(float), 0), (frequent["weight"].to_numpy(float), 0))]
+    shared = docs.sparkSession.sparkContext.broadcast((*table, Bitmap(rare.select("id"))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, values, contexts, logs = shared.value
-        model = SuffixTree(contexts, logs)
+        known, bases, values, others = shared.value
         for batch in batches:
-            rows, rare = [], []
-            for text in batch.column(2).to_pylist():
-                own = words_of(text)
-                hashes = word_hashes(own)
-                place = np.searchsorted(table, hashes)
-                found = (table[place] == hashes) & (place < len(table) - 1)
-                known = found | complete
-                base, by_tree = values[np.where(found, place, -1)], word_sums(model.score(byte_windows(own)), own)
-                rows.append((len(hashes), found.sum(), base[known].sum(), blended(by_tree, base)[known].sum()))
-                rare.append([{"value": v, "tree": t} for v, t in zip(hashes[~known].view(np.int64), by_tree[~known])])
-            columns = list(zip(*rows)) or [[]] * 4
-            types = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-            arrays = [pa.array(np.array(c), t) for c, t in zip(columns, types)]
+            ids, owner = word_ids(batch.column(2).to_pylist())
+            count = batch.num_rows
+            seen, base, weight, left = np.zeros(count), np.zeros(count), np.zeros(count), []
+            for found, whole in runs(ids):
+                found, text = found[whole], owner[: len(found)][whole]
+                each, where = np.unique(found, return_inverse=True)
+                place = np.searchsorted(known, each)
+                missing = known[place] != each
+                place[missing] = len(known) - 1
+                base += np.bincount(text, bases[place][where], count)
+                seen += np.bincount(text, (bases[place] > 0)[where], count)
+                weight += np.bincount(text, values[place][where], count)
+                rest = (missing & others.may_have(each))[where]
+                left.append((text[rest], found[rest]))
+            text, found = (np.concatenate(part) for part in zip(*left))
+            ends = np.append(0, np.cumsum(np.bincount(text, minlength=count))).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), _signed(found[np.argsort(text, kind="stable")]))
+            sizes = np.bincount(owner, minlength=count)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), *arrays, pa.array(rare, pa.list_(pa.struct([("value", pa.int64()), ("tree", pa.float64())])))],
-                ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"],
+                [batch.column(0), batch.column(1), pa.array(sizes), pa.array(seen.astype(np.int64)), pa.array(base), pa.array(weight), lists],
+                ["doc_id", "held_out", "n_tokens", "n_known", "base", "weight", "rare"],
             )
 
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text").mapInArrow(
         score,
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, "
-        "base_score double, score double, rare array<struct<value:long,tree:double>>",
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, base double, weight double, rare array<long>",
     )
-    if not complete:
-        scored = _with_rare_words(scored, words.where(F.col("count") < least), tokens + distinct + 1)
+    if least:
+        scored = _with_rare_runs(scored, rare)
+    base_score = F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(tokens + distinct + 1)))
     return scored.select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        base_score.alias("base_score"),
+        (base_score + F.col("weight")).alias("score"),
     )
 
 
-def _with_rare_words(scored: DataFrame, words: DataFrame, total: int) -> DataFrame:
-    """``scored`` with the words counted that were not among the frequent ones."""
+def _with_rare_runs(scored: DataFrame, rare: DataFrame) -> DataFrame:
+    """``scored`` with the weights added of the runs that were not among the frequent ones."""
     rows = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-    each = rows.select("row", F.inline("rare")).join(words.select("value", "count"), "value", "left")
-    each = each.withColumn("base", F.log10((F.coalesce("count", F.lit(0)) + 1) / F.lit(float(total))))
-    high, ten = F.greatest("tree", "base"), F.lit(10.0)
-    mean = TREE_SHARE * F.pow(ten, F.col("tree") - high) + (1 - TREE_SHARE) * F.pow(ten, F.col("base") - high)
-    seen = each.groupBy("row").agg(
-        F.count("count").alias("seen"),
-        F.sum("base").alias("more_base"),
-        F.sum(high + F.log10(mean)).alias("more"),
-    )
-    return rows.join(seen, "row", "left").withColumns(
+    each = rows.select("row", F.explode("rare").alias("id")).join(rare.select("id", "base", "weight"), "id")
+    more = each.groupBy("row").agg(F.count_if(F.col("base") > 0).alias("seen"), F.sum("base").alias("more_base"), F.sum("weight").alias("more"))
+    zero = F.lit(0.0)
+    return rows.join(more, "row", "left").withColumns(
         {
             "n_known": F.col("n_known") + F.coalesce("seen", F.lit(0)),
-            "base_score": F.col("base_score") + F.coalesce("more_base", F.lit(0.0)),
-            "score": F.col("score") + F.coalesce("more", F.lit(0.0)),
+            "base": F.col("base") + F.coalesce("more_base", zero),
+            "weight": F.col("weight") + F.coalesce("more", zero),
         }
     )

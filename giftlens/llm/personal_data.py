@@ -1,14 +1,18 @@
 """Personal data in texts: e-mail and IP addresses, card and phone numbers.
 
 Strict patterns with their own checks give the base spans, which always stay. Wider
-patterns propose further spans, for example written-out addresses or numbers that run
-into other digits. Boosted trees, fitted on the format and context of base spans and of
-the strings that fail their checks, score these, and a threshold calibrated on rows
-left out of the fit selects them.
+patterns propose further spans: addresses with "at" and "dot" spelled out, phone numbers
+without "+", card numbers in a row. Boosted trees score their format and context, and a
+threshold calibrated on examples left out of the fit selects them. Nobody labels such
+spans, so the trees learn from base spans rewritten in the same way where they stand, and
+from strings that fail the checks, dates and other groups of digits.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -33,15 +37,24 @@ STRICT = {
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+_HOST = "[a-z0-9-]{1,63}"
 WIDE = {
-    "email": r"(?i)(?<![\w.])[a-z0-9][a-z0-9._-]{0,63} ?(?:\(at\)|\[at\]|@) ?[a-z0-9-]{1,63}(?: ?(?:\(dot\)|\[dot\]|\.) ?[a-z0-9-]{1,63}){1,8}",
-    "ip": rf"(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?![0-9]|\.[0-9])",
+    "email": r"(?i)(?<![\w.-])[a-z0-9][a-z0-9._-]{0,63}+"
+    rf"(?: at {_HOST}(?: dot {_HOST}){{1,8}}|(?: ?[(\[]at[)\]] ?|@){_HOST}(?:(?: ?[(\[]dot[)\]] ?|\.){_HOST}){{1,8}})",
+    "ip": rf"(?<![0-9.])(?:{_OCTET}[(\[]\.[)\]]){{3}}{_OCTET}(?![0-9])",
     "card": r"(?<![0-9])[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])",
-    "phone": r"(?<![0-9])(?:(?:\+|00)[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-][0-9]{3,4}[ .-][0-9]{4}(?![0-9])",
+    "phone": r"(?<![0-9])(?<![0-9][ .-])(?:(?:\+|00)?[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-][0-9]{4}(?![ .-]?[0-9])",
 }
+# Groups of digits such as dates and times; those in a wide format are no examples.
+DIGIT_GROUPS = r"(?<![0-9])[0-9]{1,4}(?:[ ./:-][0-9]{1,4}){1,5}(?![0-9])"
 
 # What every match holds; most texts are passed over after a search for this alone.
-HINTS = {"email": r"@|[(\[]at[)\]]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][ -]?[0-9][ -]?[0-9][ -]?[0-9]", "phone": r"[0-9][ ().-]*[0-9]"}
+HINTS = {
+    "email": r"(?i)@|[(\[]at[)\]]| dot ",
+    "ip": r"[0-9][(\[]?\.[)\]]?[0-9]",
+    "card": r"[0-9][ -]?[0-9][ -]?[0-9][ -]?[0-9]",
+    "phone": r"[0-9][ ().-]*[0-9]",
+}
 
 
 def _total(numbers: Column) -> Column:
@@ -126,8 +139,17 @@ def _features(kind: str, value: Column, before: Column, after: Column) -> Column
     return F.array(*[f.cast("double") for f in flags])
 
 
-def _candidates(text: Column, kind: str, spans: Column) -> Column:
-    """``spans`` with the features of each."""
+def _rewritten(kind: str, value: Column) -> Column:
+    """A span in the strict format as the wide one has it."""
+    if kind == "email":
+        return F.regexp_replace(F.regexp_replace(value, "@", " (at) "), r"\.", " (dot) ")
+    if kind == "ip":
+        return F.regexp_replace(value, r"\.", "[.]")
+    return F.regexp_replace(value, r"^\+", "")
+
+
+def _candidates(text: Column, kind: str, spans: Column, form: Callable[[str, Column], Column] = lambda _, value: value) -> Column:
+    """``spans`` with the features of each, its value put into another ``form``."""
     return F.transform(
         spans,
         lambda s: F.struct(
@@ -135,7 +157,7 @@ def _candidates(text: Column, kind: str, spans: Column) -> Column:
             s["end"].alias("end"),
             _features(
                 kind,
-                s["value"],
+                form(kind, s["value"]),
                 F.substring(text, F.greatest(s["start"] - 23, F.lit(1)), F.least(s["start"], F.lit(24))),
                 F.substring(text, s["end"] + 1, F.lit(4)),
             ).alias("features"),
@@ -160,14 +182,19 @@ def fit_selector(docs: DataFrame):
     """
     share = max(1, docs.count()) // SAMPLE_DOCUMENTS + 1
     sample = docs.where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("text"), F.lit(share)) == 0)).select("text")
-    text, rows = F.col("text"), None
+    text, parts = F.col("text"), []
+
+    def add(kind: str, spans: Column, real: Column, form: Callable[[str, Column], Column]) -> None:
+        each = F.arrays_zip(_candidates(text, kind, spans, form).alias("span"), real.alias("real"))
+        part = sample.select(F.explode(each).alias("e"))
+        parts.append(part.select(F.col("e.span.features").alias("f"), F.col("e.real").cast("double").alias("label")))
+
     for kind in KINDS:
-        for pattern in (STRICT[kind], WIDE[kind]):
-            spans = matches(text, pattern, HINTS[kind])
-            real = F.transform(spans, lambda s: _valid(kind, s["value"]) & F.regexp_like(s["value"], F.lit(f"^(?:{STRICT[kind]})$")))
-            part = sample.select(F.explode(F.arrays_zip(_candidates(text, kind, spans).alias("span"), real.alias("real"))).alias("e"))
-            part = part.select(F.col("e.span.features").alias("f"), F.col("e.real").cast("double").alias("label"))
-            rows = part if rows is None else rows.union(part)
+        spans = matches(text, STRICT[kind], HINTS[kind])
+        add(kind, spans, F.transform(spans, lambda s: _valid(kind, s["value"])), _rewritten)
+    groups = F.filter(matches(text, DIGIT_GROUPS, HINTS["phone"]), lambda s: ~F.regexp_like(s["value"], F.lit(f"^(?:{WIDE['phone']})$")))
+    add("phone", groups, F.transform(groups, lambda s: F.lit(False)), lambda _, value: value)
+    rows = reduce(DataFrame.union, parts)
     examples = materialize(rows.where("label is not null").select("f", array_to_vector("f").alias("features"), "label", F.pmod(F.xxhash64("f", F.monotonically_increasing_id()), F.lit(5)).alias("fold"))).coalesce(4)
     fit = examples.where("fold > 0")
     if fit.select("label").distinct().count() < 2:
@@ -180,7 +207,7 @@ def fit_selector(docs: DataFrame):
             total = total + F.lit(float(weight)) * _tree(tree._java_obj.rootNode(), features)
         return total
 
-    counts = examples.where("fold = 0").groupBy(F.round(score(F.col("f")), 2).alias("score")).agg(F.sum("label").alias("real"), F.count("*").alias("all"))
+    counts = examples.where("fold = 0").groupBy((F.floor(score(F.col("f")) * 100) / 100).alias("score")).agg(F.sum("label").alias("real"), F.count("*").alias("all"))
     threshold, real, every = None, 0.0, 0
     for row in counts.orderBy(F.desc("score")).collect():  # a hundredth of a bounded score range each
         real, every = real + row["real"], every + row["all"]

@@ -1,8 +1,10 @@
 """Operators on whole documents, against plain Python and on odd rows."""
 
 import hashlib
+import math
 import re
 import zlib
+from collections import Counter
 
 import pytest
 
@@ -83,6 +85,18 @@ def test_base_spans_of_personal_data_equal_plain_matching(docs):
     assert personal_data.find_personal_data(docs([])).count() == 0
 
 
+# Invented people, hosts and numbers, made up for the test.
+def test_written_out_addresses_and_plain_phone_numbers_are_added(docs):
+    known = [(i, f"{PROSE} on 2024-05-{i % 28 + 1:02} 10:30, write to user{i}@mail{i}.example.com or call +1 202 555 {1000 + i} from 10.0.{i % 256}.7 now") for i in range(400)]
+    wide = "write to jo.doe (at) mail (dot) example (dot) com or call 202 555 0143 from 10[.]0[.]0[.]7 on 2024-05-06 10:30"
+    found = personal_data.find_personal_data(docs([*known, (1000, wide), (1001, "nothing at example on 2024-05-06"), (1001, None)]))
+    rows = found.select("doc_id", personal_data.span_list(found.base).alias("base"), personal_data.span_list(found.added).alias("added")).collect()
+    added = {r.doc_id: [wide[int(s.split(":")[1]) : int(s.split(":")[2])] for s in r.added.split(",") if s] for r in rows}
+    assert added.pop(1000) == ["jo.doe (at) mail (dot) example (dot) com", "10[.]0[.]0[.]7", "202 555 0143"]
+    assert not any(added.values())
+    assert {r.doc_id: r.base for r in rows if r.doc_id < 1000} == {i: ",".join(plain_spans(t)) for i, t in known}
+
+
 def test_packing_returns_every_token_once_without_gaps(docs, odd_rows):
     from tokenizers import Tokenizer
     import os
@@ -118,23 +132,57 @@ def test_a_new_shard_only_takes_rows(docs, odd_rows):
     assert len({r.shard for r in rows if r.doc_id == 7}) == 1
 
 
-def test_scores_equal_add_one_frequencies_with_and_without_rare_words(docs, odd_rows, monkeypatch):
-    import math
-    from collections import Counter
-
-    rows = odd_rows + [(i, PROSE + f" n{i}") for i in range(10, 40)]
-    tokens = {i: (t or "").encode().lower().split() + [b"\n"] for i, t in rows}
-    counts = Counter(w for i, t in rows for w in tokens[i] if i is None or zlib.crc32(str(i).encode()) % 7 != 2)
-    total = sum(counts.values()) + len(counts) + 1
-    for frequent in (250_000, 10):
-        monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent)
-        for r in language_model.score_documents(docs(rows)).collect():
-            own = tokens[r.doc_id]
-            assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / total) for w in own))
-            assert (r.n_tokens, r.n_known) == (len(own), sum(counts[w] > 0 for w in own)) and r.score < 0
+def plain_scores(texts, training):
+    """log10 probabilities of token lists, by dictionaries: (word frequencies, suffix tree)."""
+    runs = Counter(tuple(t[i : i + n]) for t in training for n in range(1, language_model.DEPTH + 2) for i in range(len(t) - n + 1))
+    words = [c for r, c in runs.items() if len(r) == 1]
+    size = sum(words) + len(words) + 1
+    stays = {}
+
+    def chance(run):
+        if len(run) == 1:
+            return (runs[run] + 1) / size
+        before, context = chance(run[1:]), run[:-1]
+        if context not in stays:
+            after = {r: c for r, c in runs.items() if len(r) == len(run) and r[:-1] == context and c > 1}
+            total, once = runs[context], runs[context] - sum(after.values())
+            gain = sum(c * math.log(c / total / chance(r[1:])) for r, c in after.items())
+            if once:
+                gain += once * math.log(once / total / max(1 - sum(chance(r[1:]) for r in after), 1e-9))
+            stays[context] = (total, once) if after and gain >= language_model.LEAST_GAIN else None
+        if stays[context] is None:
+            return before
+        total, once = stays[context]
+        prior = language_model.PRIOR_WEIGHT
+        return ((runs[run] if runs[run] > 1 else 0) + (once + prior) * before) / (total + prior)
+
+    def score(text, depth):
+        return sum(math.log10(chance(tuple(text[max(0, i - depth) : i + 1]))) for i in range(len(text)))
+
+    return [(score(t, 0), score(t, language_model.DEPTH)) for t in texts]
+
+
+def test_language_model_equals_plain_suffix_tree_with_and_without_rare_runs(docs, odd_rows, monkeypatch):
+    rows = [r for r in odd_rows if r[0] != 5] + [(i, f"n{i} " + " ".join(WORDS[i % 9 : i % 9 + 12]) + f" n{i % 7} fox") for i in range(10, 60)]
+    tokens = [(t or "").encode().lower().split() + [b"\n"] for _, t in rows]
+    training = [t for t, (i, _) in zip(tokens, rows) if i is None or zlib.crc32(str(i).encode()) % 7 != 2]
+    known = {w for t in training for w in t}
+    plain = plain_scores(tokens, training)
+    want = sorted((str(i), len(t), sum(w in known for w in t), *map(pytest.approx, p)) for (i, _), t, p in zip(rows, tokens, plain) if i != 4)
+    for frequent in (500_000, 10):
+        monkeypatch.setattr(language_model, "FREQUENT", frequent)
+        got = language_model.score_documents(docs(rows)).where("doc_id is null or doc_id <> 4").collect()
+        assert sorted((str(r.doc_id), r.n_tokens, r.n_known, r.base_score, r.score) for r in got) == want
     assert language_model.score_documents(docs([])).count() == 0
 
 
+def test_repeated_phrasing_scores_higher_than_its_words_do(docs):
+    rows = [(i, " ".join([f"n{i}", *WORDS[i % 5 :], *reversed(WORDS[: i % 11])])) for i in range(300)]
+    held = language_model.score_documents(docs(rows + [(1000, "word " * 50_000)])).where("held_out").collect()
+    held = [r for r in held if r.doc_id < 300]
+    assert len(held) > 20 and all(r.score > 0.6 * r.base_score for r in held)
+
+
 # Insults for the test of the toxicity voters, made up.
 def test_toxic_texts_score_higher_than_clean_ones(docs, spark, odd_rows):
     rows = [(i, PROSE + (" you stupid idiot, pathetic loser" if i % 4 == 0 else f" {i}")) for i in range(100, 300)] + odd_rows
