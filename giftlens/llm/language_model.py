@@ -73,9 +73,9 @@ class Bitmap:
     def __init__(self, ids: DataFrame):
         slot = F.shiftrightunsigned("id", 64 - BITMAP_BITS)
         bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(id, {64 - BITMAP_BITS}) & 63 as int))")
-        rows = ids.select(F.shiftright(slot, 6).alias("place"), bit.alias("bit")).groupBy("place").agg(F.bit_or("bit").alias("bits")).toPandas()
+        rows = ids.select(F.shiftright(slot, 6).alias("place"), bit.alias("bit")).groupBy("place").agg(F.bit_or("bit").alias("bits")).toArrow()
         self.bits = np.zeros(1 << BITMAP_BITS - 6, np.uint64)
-        self.bits[rows.place.to_numpy(np.int64)] = rows.bits.to_numpy(np.int64).view(np.uint64)
+        self.bits[rows["place"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
 
     def may_have(self, ids: np.ndarray) -> np.ndarray:
         slot = ids >> np.uint64(64 - BITMAP_BITS)
@@ -199,12 +199,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     weights, tokens, distinct = _weights(docs.where(~held_out(F.col("doc_id"))))
     least = _least_frequent(weights)
-    frequent = weights.where(F.col("count") >= least).toPandas()
-    ids = frequent["id"].to_numpy(np.int64).view(np.uint64)
+    frequent = weights.where(F.col("count") >= least).toArrow()
+    ids = frequent["id"].to_numpy().view(np.uint64)
     order = np.argsort(ids)
     rare = weights.where(F.col("count") < least)
     # One more row stands for all runs that aren't there.
-    table = [np.append(column[order], last) for column, last in ((ids, np.uint64(2**64 - 1)), (frequent["base"].to_numpy(float), 0), (frequent["weight"].to_numpy(float), 0))]
+    table = [np.append(column[order], last) for column, last in ((ids, np.uint64(2**64 - 1)), (frequent["base"].to_numpy(), 0), (frequent["weight"].to_numpy(), 0))]
     shared = docs.sparkSession.sparkContext.broadcast((*table, Bitmap(rare.select("id"))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
