@@ -14,13 +14,14 @@ weights grow with the corpus: frequent runs' go to every task, the others are jo
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftlens.llm.common import words_of
@@ -82,6 +83,21 @@ class Bitmap:
         return (self.bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of every query when it ends, not whenever the driver collects garbage.
+
+    The passes over a corpus would otherwise pile up theirs. All results must be stored.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _signed(ids: np.ndarray) -> pa.Array:
     return pa.array(ids.view(np.int64))
 
@@ -126,7 +142,8 @@ def _repeated_runs(docs: DataFrame, length: int, shorter: DataFrame) -> DataFram
             yield out()
 
     counted = docs.select("text").mapInArrow(count, "context long, suffix long, count long")
-    repeated = counted.groupBy("context", "suffix").agg(F.sum("count").alias("count")).where("count > 1")
+    # The tasks have merged what they can; a second merge before the shuffle would only cost time.
+    repeated = counted.repartition("context", "suffix").groupBy("context", "suffix").agg(F.sum("count").alias("count")).where("count > 1")
     own_id = F.pandas_udf(lambda a, b: pd.Series(joined(a.to_numpy().view(np.uint64), b.to_numpy().view(np.uint64)).view(np.int64)), "long")
     return repeated.select(own_id("context", "suffix").alias("id"), "context", "suffix", "count")
 
@@ -197,7 +214,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     probabilities of the whole text. A null text is an empty one, which has only its end;
     repeated rows each get their scores and count each time in training.
     """
-    weights, tokens, distinct = _weights(docs.where(~held_out(F.col("doc_id"))))
+    with shuffles_removed(docs.sparkSession):
+        weights, tokens, distinct = _weights(docs.where(~held_out(F.col("doc_id"))))
     least = _least_frequent(weights)
     frequent = weights.where(F.col("count") >= least).toArrow()
     ids = frequent["id"].to_numpy().view(np.uint64)
