@@ -63,6 +63,11 @@ def since(events: DataFrame, start: dt.datetime | dt.date | str | None, col: str
     return events if start is None else events.where(F.col(col) >= ts_lit(start))
 
 
+def until(events: DataFrame, end: dt.datetime | dt.date | str | None, col: str = "block_time") -> DataFrame:
+    """Events before ``end``, which is itself left out; all of them if there is no end."""
+    return events if end is None else events.where(F.col(col) < ts_lit(end))
+
+
 def scoped_sales(
     events: DataFrame,
     collections: DataFrame,

@@ -16,7 +16,7 @@ from giftlens import config as C
 from giftlens.functions.columns import bucketize, coin, count_if, day_of, days_before, safe_div
 from giftlens.operators import rolling
 from giftlens.operators.asof import rate_on_days
-from giftlens.operators.scope import scoped_kinds, scoped_sales
+from giftlens.operators.scope import scoped_kinds, scoped_sales, until
 from giftlens.sources.tables import Sources
 
 
@@ -61,10 +61,12 @@ def daily_volume_mart(events: DataFrame, collections: DataFrame, start=C.DEFAULT
     return overview_windows(daily_activity(events, collections, start, clean))
 
 
-def daily_volume(spark: SparkSession, root: str, start_date: dt.datetime = C.DEFAULT_START) -> DataFrame:
+def daily_volume(
+    spark: SparkSession, root: str, start_date: dt.datetime = C.DEFAULT_START, end_date: dt.datetime | None = None
+) -> DataFrame:
     """Daily market overview: sales, parties, mints, 7/30-row averages, week-over-week change."""
     src = Sources(spark, root)
-    return daily_volume_mart(src.nft_events, src.gift_collections, start_date)
+    return daily_volume_mart(until(src.nft_events, end_date), src.gift_collections, start_date)
 
 
 def day_over_day_mart(events: DataFrame, collections: DataFrame, start=C.DEFAULT_START, clean=False) -> DataFrame:
@@ -82,10 +84,12 @@ def day_over_day_mart(events: DataFrame, collections: DataFrame, start=C.DEFAULT
     )
 
 
-def day_over_day_volume(spark: SparkSession, root: str, start_date: dt.datetime = C.DEFAULT_START) -> DataFrame:
+def day_over_day_volume(
+    spark: SparkSession, root: str, start_date: dt.datetime = C.DEFAULT_START, end_date: dt.datetime | None = None
+) -> DataFrame:
     """Older overview: unrounded 30-row mean and change against the previous day row."""
     src = Sources(spark, root)
-    return day_over_day_mart(src.nft_events, src.gift_collections, start_date)
+    return day_over_day_mart(until(src.nft_events, end_date), src.gift_collections, start_date)
 
 
 def daily_unique_txs_mart(

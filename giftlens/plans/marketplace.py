@@ -13,7 +13,7 @@ from giftlens.functions.columns import coin, count_if, day_of, pct, safe_div, ts
 from giftlens.operators import attribution as A
 from giftlens.operators.asof import rate_on_days
 from giftlens.operators.rolling import calendar_per_key
-from giftlens.operators.scope import scoped_sales
+from giftlens.operators.scope import scoped_sales, until
 from giftlens.sources.tables import Sources
 
 TRADE_KEY = ["tx_hash", "block_time", "collection_address", "owner_address", "prev_owner"]
@@ -88,10 +88,12 @@ def marketplace_share_mart(events, collections, messages, addresses, start=C.DEF
     return weekly_share(weekly, "trade_count", "pct_market_share", ["week"])
 
 
-def marketplace_share(spark: SparkSession, root: str, start_date: dt.datetime = C.DEFAULT_START) -> DataFrame:
+def marketplace_share(
+    spark: SparkSession, root: str, start_date: dt.datetime = C.DEFAULT_START, end_date: dt.datetime | None = None
+) -> DataFrame:
     """Weekly trades per marketplace, a trade counted once for each marketplace its transaction touches."""
     s = Sources(spark, root)
-    return marketplace_share_mart(s.nft_events, s.gift_collections, s.messages, s.marketplace_addresses, start_date)
+    return marketplace_share_mart(until(s.nft_events, end_date), s.gift_collections, s.messages, s.marketplace_addresses, start_date)
 
 
 def unclassified_weekly_mart(events, collections, start=C.DEFAULT_START, clean=False):
@@ -122,10 +124,12 @@ def weekly_total_trades_mart(events, collections, start=C.DEFAULT_START, clean=F
     )
 
 
-def weekly_total_trades(spark: SparkSession, root: str, start_date: dt.datetime = C.DEFAULT_START) -> DataFrame:
+def weekly_total_trades(
+    spark: SparkSession, root: str, start_date: dt.datetime = C.DEFAULT_START, end_date: dt.datetime | None = None
+) -> DataFrame:
     """Older weekly totals without marketplaces (the week's share of itself is 100)."""
     s = Sources(spark, root)
-    return weekly_total_trades_mart(s.nft_events, s.gift_collections, start_date)
+    return weekly_total_trades_mart(until(s.nft_events, end_date), s.gift_collections, start_date)
 
 
 def label_priority_share_mart(
@@ -185,11 +189,13 @@ def weekly_marketplace_trend_mart(events, collections, messages, addresses, star
     )
 
 
-def weekly_marketplace_trend(spark: SparkSession, root: str, start_date: dt.datetime = C.DEFAULT_START) -> DataFrame:
+def weekly_marketplace_trend(
+    spark: SparkSession, root: str, start_date: dt.datetime = C.DEFAULT_START, end_date: dt.datetime | None = None
+) -> DataFrame:
     """Weekly trades, collections and buyers per marketplace with share and change, one label per tx."""
     s = Sources(spark, root)
     return weekly_marketplace_trend_mart(
-        s.nft_events, s.gift_collections, s.messages, s.marketplace_addresses, start_date
+        until(s.nft_events, end_date), s.gift_collections, s.messages, s.marketplace_addresses, start_date
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from giftlens.operators import links as L
 from giftlens.operators.lookback import latest_before
 from giftlens.plans import monthly_close as mc
-from giftlens.plans import dormant_wallets, lookalikes, price_estimates, price_index, rarity, settlements, signal_backtest, wallet_groups, wallet_profit, wash_trades
+from giftlens.plans import daily, dormant_wallets, lookalikes, marketplace, price_estimates, price_index, rarity, settlements, signal_backtest, wallet_groups, wallet_profit, wash_trades
 from giftlens.sources.schemas import ADDRESS_LABELS, COIN_RATES, COIN_TRANSFERS, FEE_ACCOUNTS, MARKETPLACE_ADDRESSES, NFT_METADATA
 from giftlens.sources.tables import Sources
 from tests.test_rules import T0, collections, events
@@ -248,3 +248,14 @@ def test_prices_before_and_after_a_signal(spark):
     ]
     assert sum(r.days for r in got) == 13 and sum(r.days * r.mean_ratio for r in got) == pytest.approx(sum(moves))
     assert sum(r.up_days for r in got) == sum(m > 1 for m in moves) > 0 and sum(r.down_days for r in got) == 0
+
+
+def test_series_end_before_their_end_date(spark, sf001):
+    end = dt.datetime(2025, 10, 6)
+    whole = {r.trade_date: r for r in daily.daily_volume(spark, sf001).collect()}
+    part = {r.trade_date: r for r in daily.daily_volume(spark, sf001, end_date=end).collect()}
+    assert part and part == {day: r for day, r in whole.items() if day < type(day)(2025, 10, 6)} and len(part) < len(whole)
+    weeks = {(r.week, r.marketplace): r.trade_count for r in marketplace.marketplace_share(spark, sf001).collect()}
+    ended = {(r.week, r.marketplace): r.trade_count for r in marketplace.marketplace_share(spark, sf001, end_date=end).collect()}
+    last = max(week for week, _ in ended)
+    assert ended == {k: n for k, n in weeks.items() if k[0] <= last} and len(ended) < len(weeks)
